@@ -321,3 +321,25 @@ SELECT ingest_offset, "user", card, swipe_ts, amount_usd,
   CAST(sum(amount_usd) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS running_usd
 FROM enriched WHERE swipe_ts IS NOT NULL AND amount_usd IS NOT NULL
 WINDOW w AS (PARTITION BY "user", card ORDER BY swipe_ts, ingest_offset)"""
+
+
+def merchant_distinct_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Per merchant: rows (repeats included) and an HLL++ estimate of distinct card holders."""
+    raw = raw_transactions(spark, root).where(F.col("merchant_name").isNotNull())
+    return raw.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("exact_txns"),
+                                            F.approx_count_distinct("user", rsd).alias("approx_users"))
+
+
+def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per category code: approximate median, 90th and 99th percentile of the USD amount.
+
+    ``percentile_approx`` keeps a bounded quantile summary per group and merges partial
+    summaries, so a hot code costs no more memory than a small one; each returned value is
+    one of the group's amounts with rank error at most n / accuracy.
+    """
+    rows = (enriched_transactions(spark, root)
+            .where(F.col("mcc").isNotNull() & F.col("amount_usd").isNotNull()))
+    q = F.percentile_approx("amount_usd", [0.5, 0.9, 0.99], accuracy)
+    return (rows.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("mcc", "n", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
+                                  for i, name in enumerate(["p50", "p90", "p99"])]))

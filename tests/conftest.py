@@ -53,3 +53,14 @@ def duck(root):
 @pytest.fixture(scope="session")
 def odd_duck(odd_root):
     return duck_for(odd_root)
+
+
+@pytest.fixture(scope="session")
+def duck_by_root():
+    cache = {}
+
+    def get(root):
+        if root not in cache:
+            cache[root] = duck_for(root)
+        return cache[root]
+    return get
