@@ -343,3 +343,7 @@ def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10
     return (rows.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("mcc", "n", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
                                   for i, name in enumerate(["p50", "p90", "p99"])]))
+
+
+# Jobs without an exact statement: their results are estimates checked against error bounds.
+EXTRA_JOBS = ["merchant_distinct_users_approx", "amount_percentiles_approx"]
