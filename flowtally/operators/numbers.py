@@ -48,3 +48,8 @@ def line_maxima(values: DataFrame, value: str = "value") -> DataFrame:
     per_line = values.groupBy("line_id").agg(F.max(value).alias("line_max"))
     overall = per_line.select(F.max("line_max")).scalar()
     return per_line.withColumn("overall_max", overall)
+
+
+def multiples_sum(values: DataFrame, divisor: int, value: str = "id") -> DataFrame:
+    """Sum of the values divisible by ``divisor`` (64-bit), e.g. over ``spark.range``."""
+    return values.where(F.col(value) % divisor == 0).agg(F.sum(value).alias("total"))

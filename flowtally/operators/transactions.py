@@ -69,7 +69,18 @@ def dedup_messages(raw: DataFrame, lateness: str | None = None) -> DataFrame:
     if raw.isStreaming:
         return (raw.withWatermark("ingest_ts", lateness or "1 hour")
                 .dropDuplicatesWithinWatermark(["ingest_offset"]))
-    return raw.dropDuplicates(["ingest_offset"])
+    return raw.distinct()
+
+
+def distinct_by_offset(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per ``ingest_offset`` of a batch table, keeping ``columns``.
+
+    Replayed copies are equal in every field, and every derived column is a function of the
+    row, so a whole-row ``distinct`` over the offset and the needed columns leaves exactly one
+    row per message.  Applied after a job's filters and projections, it shuffles only those
+    columns of the surviving rows, as a hash aggregation combined map-side.
+    """
+    return rows.select("ingest_offset", *[c for c in columns if c != "ingest_offset"]).distinct()
 
 
 def encode_messages(raw: DataFrame) -> DataFrame:

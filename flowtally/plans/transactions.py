@@ -17,17 +17,26 @@ def raw_transactions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "card_txns")
 
 
-def distinct_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return tx.dedup_messages(raw_transactions(spark, root))
+def distinct_transactions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """One raw row per message, with ``columns`` (all columns by default)."""
+    raw = raw_transactions(spark, root)
+    return tx.distinct_by_offset(raw, columns or raw.columns)
+
+
+def enriched_transactions(spark: SparkSession, root: str, rate=DEFAULT_RATE,
+                          columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One enriched row per distinct message, with ``columns`` (all enriched columns by default)."""
+    rows = tx.enrich(raw_transactions(spark, root), rate, keep)
+    return tx.distinct_by_offset(rows, columns or tx.ENRICHED_COLUMNS + (keep or []))
 
 
-def enriched_transactions(spark: SparkSession, root: str, rate=DEFAULT_RATE) -> DataFrame:
-    """One enriched row per distinct message."""
-    return tx.enrich(distinct_transactions(spark, root), rate)
+def clean_rows(spark: SparkSession, root: str, rate=DEFAULT_RATE, columns: list[str] | None = None) -> DataFrame:
+    """Distinct clean messages (no error reason, not fraud), with ``columns``."""
+    rows = tx.clean(tx.enrich(raw_transactions(spark, root), rate))
+    return tx.distinct_by_offset(rows, columns or tx.ENRICHED_COLUMNS)
 
 
-def clean_rows(spark: SparkSession, root: str, rate=DEFAULT_RATE) -> DataFrame:
-    return tx.clean(enriched_transactions(spark, root, rate))
+_REPORT_COLUMNS = ["merchant_name", "swipe_date", "transaction_type", "amount_usd", "amount_vnd"]
 
 
 # DuckDB fragments: the enrichment rules written once.
@@ -138,9 +147,9 @@ TRANSACTION_DEDUP_SQL = "SELECT DISTINCT ON (ingest_offset) * FROM card_txns"
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return clean_rows(spark, root).select(
-        "ingest_offset", "swipe_ts", "swipe_date", "hour", "amount_usd", "amount_vnd",
-        "transaction_type", "user", "card", "merchant_name", "mcc")
+    return clean_rows(spark, root, columns=[
+        "swipe_ts", "swipe_date", "hour", "amount_usd", "amount_vnd",
+        "transaction_type", "user", "card", "merchant_name", "mcc"])
 
 
 CLEAN_TRANSACTIONS_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}, {_CLEAN}
@@ -150,7 +159,7 @@ SELECT ingest_offset, swipe_ts, swipe_date, hour, amount_usd, amount_vnd, transa
 
 def merchant_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Per merchant and swipe day: clean transaction counts and USD/VND totals."""
-    return tx.merchant_daily(clean_rows(spark, root))
+    return tx.merchant_daily(clean_rows(spark, root, columns=_REPORT_COLUMNS))
 
 
 MERCHANT_DAILY_REPORT_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}, {_CLEAN}
@@ -163,7 +172,7 @@ FROM clean WHERE swipe_date IS NOT NULL GROUP BY ALL"""
 
 
 def merchant_period_report(spark: SparkSession, root: str) -> DataFrame:
-    daily = tx.merchant_daily(clean_rows(spark, root))
+    daily = tx.merchant_daily(clean_rows(spark, root, columns=_REPORT_COLUMNS))
     return tx.merchant_periods(daily)
 
 
@@ -179,7 +188,7 @@ FROM g GROUP BY ALL"""
 
 
 def transaction_type_summary(spark: SparkSession, root: str) -> DataFrame:
-    return tx.type_summary(enriched_transactions(spark, root))
+    return tx.type_summary(enriched_transactions(spark, root, columns=["transaction_type", "amount_usd"]))
 
 
 TRANSACTION_TYPE_SUMMARY_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}
@@ -190,11 +199,10 @@ SELECT transaction_type, count(*)::BIGINT AS txn_count,
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages whose swipe time or amount cannot be read, with the reasons."""
-    rows = tx.quarantine_reasons(enriched_transactions(spark, root, DEFAULT_RATE))
-    raw = distinct_transactions(spark, root).select("ingest_offset", F.col("time").alias("raw_time"),
-                                                    F.col("amount").alias("raw_amount"))
-    bad = rows.where(F.size("reasons") > 0).select("ingest_offset", "reasons")
-    return bad.join(raw, "ingest_offset").select("ingest_offset", "reasons", "raw_time", "raw_amount")
+    rows = tx.quarantine_reasons(tx.enrich(raw_transactions(spark, root), DEFAULT_RATE, keep=["amount"]))
+    bad = rows.where(F.size("reasons") > 0).select(
+        "ingest_offset", "reasons", F.col("time").alias("raw_time"), F.col("amount").alias("raw_amount"))
+    return tx.distinct_by_offset(bad, ["reasons", "raw_time", "raw_amount"])
 
 
 TRANSACTION_QUARANTINE_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH},
@@ -206,7 +214,8 @@ SELECT ingest_offset, reasons, raw_time, raw_amount FROM r WHERE len(reasons) >
 
 
 def error_reason_counts(spark: SparkSession, root: str) -> DataFrame:
-    return tx.error_reasons(enriched_transactions(spark, root))
+    rows = tx.enrich(raw_transactions(spark, root)).where(F.col("errors").isNotNull())
+    return tx.error_reasons(tx.distinct_by_offset(rows, ["errors", "amount_usd"]))
 
 
 ERROR_REASON_COUNTS_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH},
@@ -218,7 +227,7 @@ FROM q GROUP BY reason"""
 
 
 def fraud_rate_by_mcc(spark: SparkSession, root: str) -> DataFrame:
-    return tx.fraud_by_mcc(distinct_transactions(spark, root))
+    return tx.fraud_by_mcc(distinct_transactions(spark, root, ["mcc", "is_fraud"]))
 
 
 FRAUD_RATE_BY_MCC_SQL = """WITH src AS (SELECT DISTINCT ON (ingest_offset) * FROM card_txns)
@@ -230,7 +239,7 @@ FROM src GROUP BY mcc"""
 
 
 def hourly_spend_profile(spark: SparkSession, root: str) -> DataFrame:
-    return tx.hourly_profile(clean_rows(spark, root))
+    return tx.hourly_profile(clean_rows(spark, root, columns=["hour", "use_chip", "amount_usd"]))
 
 
 HOURLY_SPEND_PROFILE_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}, {_CLEAN}
@@ -240,7 +249,7 @@ FROM clean WHERE hour IS NOT NULL GROUP BY ALL"""
 
 
 def user_top_spenders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    top = tx.top_spenders(clean_rows(spark, root), k)
+    top = tx.top_spenders(clean_rows(spark, root, columns=["user", "amount_usd"]), k)
     return top.select("rank", "user", "spend", "txns")
 
 
@@ -252,7 +261,8 @@ FROM s ORDER BY spend DESC NULLS LAST, "user" LIMIT 10"""
 
 
 def merchant_state_report(spark: SparkSession, root: str) -> DataFrame:
-    return tx.state_monthly(clean_rows(spark, root))
+    return tx.state_monthly(clean_rows(spark, root, columns=[
+        "merchant_city", "merchant_state", "merchant_name", "swipe_date", "amount_usd"]))
 
 
 MERCHANT_STATE_REPORT_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}, {_CLEAN}
@@ -264,8 +274,8 @@ FROM clean WHERE swipe_date IS NOT NULL GROUP BY ALL"""
 
 
 def late_arrival_report(spark: SparkSession, root: str, threshold_seconds: int = 3600) -> DataFrame:
-    rows = tx.dedup_messages(raw_transactions(spark, root)).withColumn("swipe_ts", timefields.swipe_timestamp())
-    return tx.late_arrivals(rows, threshold_seconds)
+    rows = raw_transactions(spark, root).withColumn("swipe_ts", timefields.swipe_timestamp())
+    return tx.late_arrivals(tx.distinct_by_offset(rows, ["ingest_ts", "swipe_ts"]), threshold_seconds)
 
 
 LATE_ARRIVAL_REPORT_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}
@@ -296,7 +306,7 @@ FROM card_txns WHERE "user" IS NOT NULL GROUP BY "user\""""
 
 
 def spend_anomaly_flags(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
-    return tx.spend_anomalies(enriched_transactions(spark, root), threshold)
+    return tx.spend_anomalies(enriched_transactions(spark, root, columns=["user", "amount_usd"]), threshold)
 
 
 SPEND_ANOMALY_FLAGS_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH},
@@ -310,9 +320,9 @@ SELECT * FROM z WHERE abs(z) > 3"""
 
 
 def card_spend_running_total(spark: SparkSession, root: str) -> DataFrame:
-    rows = enriched_transactions(spark, root).where(
+    rows = tx.enrich(raw_transactions(spark, root)).where(
         F.col("swipe_ts").isNotNull() & F.col("amount_usd").isNotNull())
-    return tx.card_running_totals(rows)
+    return tx.card_running_totals(tx.distinct_by_offset(rows, ["user", "card", "swipe_ts", "amount_usd"]))
 
 
 CARD_SPEND_RUNNING_TOTAL_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}
@@ -337,8 +347,9 @@ def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10
     summaries, so a hot code costs no more memory than a small one; each returned value is
     one of the group's amounts with rank error at most n / accuracy.
     """
-    rows = (enriched_transactions(spark, root)
-            .where(F.col("mcc").isNotNull() & F.col("amount_usd").isNotNull()))
+    rows = tx.distinct_by_offset(tx.enrich(raw_transactions(spark, root))
+                                 .where(F.col("mcc").isNotNull() & F.col("amount_usd").isNotNull()),
+                                 ["mcc", "amount_usd"])
     q = F.percentile_approx("amount_usd", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("mcc").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("mcc", "n", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)

@@ -19,7 +19,7 @@ def canon(v):
     if v is pd.NaT:
         return None
     if isinstance(v, (np.floating, float)):
-        return ("f", float(f"{float(v):.9g}"))
+        return ("f", float(v))
     if isinstance(v, (np.integer, int)) and not isinstance(v, bool):
         return ("n", Decimal(int(v)))
     if isinstance(v, Decimal):
@@ -58,8 +58,24 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rows_of(rel.fetchall())
 
 
+def _sort_form(x):
+    if isinstance(x, tuple) and x and x[0] == "f":
+        return ("f", float(f"{x[1]:.6g}"))
+    if isinstance(x, tuple) and x and x[0] in ("l", "s"):
+        return (x[0], tuple(_sort_form(y) for y in x[1]))
+    return x
+
+
 def _key(row):
-    return tuple(repr(x) for x in row)
+    return tuple(repr(_sort_form(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and a[:1] == b[:1] == ("f",):
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and a[:1] == b[:1] and a[:1] in (("l",), ("s",)):
+        return len(a[1]) == len(b[1]) and all(_close(x, y) for x, y in zip(a[1], b[1]))
+    return a == b
 
 
 def assert_same(df, con, sql: str, check_names: bool = True):
@@ -71,4 +87,4 @@ def assert_same(df, con, sql: str, check_names: bool = True):
     got_sorted = sorted(got, key=_key)
     exp_sorted = sorted(expected, key=_key)
     for a, b in zip(got_sorted, exp_sorted):
-        assert a == b, f"\nspark : {a}\nduckdb: {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), f"\nspark : {a}\nduckdb: {b}"
