@@ -20,6 +20,7 @@ def products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_counts(spark, root):
+    """Number of products per category value as stored."""
     return cat.category_counts(products(spark, root))
 
 
@@ -27,6 +28,7 @@ CATEGORY_COUNTS_SQL = "SELECT category, count(*)::BIGINT AS products FROM produc
 
 
 def category_quantity(spark, root):
+    """Total stock quantity per category."""
     return cat.category_quantity(products(spark, root))
 
 
@@ -35,6 +37,7 @@ FROM products GROUP BY category"""
 
 
 def category_avg_price(spark, root):
+    """Mean and total price per category, merged from partial sums and counts."""
     return cat.category_avg_price(products(spark, root))
 
 
@@ -44,6 +47,7 @@ FROM products GROUP BY category"""
 
 
 def products_over_threshold(spark, root, threshold: int = PRICE_THRESHOLD):
+    """Products priced above a threshold, ranked most expensive first."""
     return cat.over_threshold(products(spark, root), threshold)
 
 
@@ -52,6 +56,7 @@ PRODUCTS_OVER_THRESHOLD_SQL = """SELECT CAST(row_number() OVER (ORDER BY price D
 
 
 def product_price_totals(spark, root, threshold: int = PRICE_THRESHOLD):
+    """Rows, products above a price threshold, and their total, mean and the overall maximum price."""
     return cat.price_totals(products(spark, root), threshold)
 
 
@@ -61,6 +66,7 @@ PRODUCT_PRICE_TOTALS_SQL = """SELECT count(*)::BIGINT AS rows, count(*) FILTER (
 
 
 def product_line_totals(spark, root):
+    """Every product with its stock value, price times quantity in 64-bit integers."""
     return cat.with_stock_value(products(spark, root))
 
 
@@ -69,6 +75,7 @@ PRODUCT_LINE_TOTALS_SQL = """SELECT product_id, name, price, quantity, category,
 
 
 def name_length_filter(spark, root, n: int = NAME_LENGTH):
+    """Products whose name is longer than a number of code points."""
     return cat.name_longer_than(products(spark, root), n)
 
 
@@ -77,6 +84,7 @@ FROM products WHERE length(name) > 5"""
 
 
 def name_contains_filter(spark, root, s: str = NAME_CONTAINS):
+    """Products whose name contains a text, literally and case-sensitively."""
     return cat.name_contains(products(spark, root), s)
 
 
@@ -84,6 +92,7 @@ NAME_CONTAINS_FILTER_SQL = """SELECT product_id, name FROM products WHERE contai
 
 
 def name_prefix_filter(spark, root, p: str = NAME_PREFIX):
+    """Products whose name starts with a text exactly."""
     return cat.name_starts_with(products(spark, root), p)
 
 
@@ -91,6 +100,7 @@ NAME_PREFIX_FILTER_SQL = """SELECT product_id, name FROM products WHERE starts_w
 
 
 def first_rows(spark, root, n: int = 5):
+    """The first products in product id order."""
     return cat.first_rows(products(spark, root), n)
 
 
@@ -98,6 +108,7 @@ FIRST_ROWS_SQL = "SELECT * FROM products ORDER BY product_id LIMIT 5"
 
 
 def validated_column_aggregate(spark, root, column: str = "price"):
+    """Sum and mean of a named column, refused when any value is missing or not numeric."""
     return cat.validated_aggregate(products(spark, root), column)
 
 

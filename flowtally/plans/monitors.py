@@ -58,6 +58,7 @@ status AS (SELECT *, CASE WHEN valid THEN split_part(payload, ':', 1) END AS dev
 
 
 def json_decode(spark, root):
+    """Log payloads decoded with their declared schema; malformed payloads kept as a corrupt-record column."""
     return app_logs(spark, root).select("log_offset", "service_name", "message", "timestamp", "corrupt")
 
 
@@ -65,6 +66,7 @@ JSON_DECODE_SQL = f"""WITH {_LOGS} SELECT log_offset, service_name, message, "ti
 
 
 def header_lookup(spark, root):
+    """Messages per log level, the level being the last ``log_level`` header."""
     return app_logs(spark, root).groupBy("log_level").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -72,6 +74,7 @@ HEADER_LOOKUP_SQL = f"""WITH {_LOGS} SELECT log_level, count(*)::BIGINT AS messa
 
 
 def filter_error_logs(spark, root):
+    """Log messages whose last level header is exactly ERROR."""
     logs = app_logs(spark, root)
     return logs.where(F.col("log_level") == "ERROR").select("log_offset", "service", "payload")
 
@@ -80,6 +83,7 @@ FILTER_ERROR_LOGS_SQL = f"""WITH {_LOGS} SELECT log_offset, service, payload FRO
 
 
 def service_error_rate_hourly(spark, root):
+    """Messages, ERROR messages and error rate per service and hour."""
     logs = app_logs(spark, root).where(F.col("service_name").isNotNull() & F.col("event_ts").isNotNull())
     return (logs.groupBy("service_name", F.date_trunc("hour", "event_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -131,6 +135,7 @@ FROM g LEFT JOIN c USING (wi)"""
 
 
 def json_field(spark, root):
+    """Messages and distinct users per event type read from the user-event payloads."""
     events = user_actions(spark, root)
     return events.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"),
                                             F.count_distinct("user_id").alias("users"))
@@ -141,6 +146,7 @@ SELECT event_type, count(*)::BIGINT AS events, count(DISTINCT user_id)::BIGINT A
 
 
 def timestamp_text(spark, root):
+    """Payload time of each user event, its day-first cursor text and its broker lag in seconds."""
     events = user_actions(spark, root)
     return events.select("event_offset", "event_ts",
                          timefields.cursor_text("event_ts").alias("cursor_text"),
@@ -153,6 +159,7 @@ SELECT event_offset, event_ts, strftime(event_ts, '%d-%m-%Y %H:%M') AS cursor_te
 
 
 def partition_routing(spark, root, partitions: int = 3):
+    """Target partition of each user event: fixed for click, view and purchase, a stable hash otherwise."""
     events = user_actions(spark, root)
     return events.select("event_offset", "event_type",
                          msg.route_partition(F.col("event_type"), F.col("event_offset"), partitions)
@@ -160,6 +167,7 @@ def partition_routing(spark, root, partitions: int = 3):
 
 
 def user_session_windows(spark, root, gap_seconds: int = 1800):
+    """Per-user activity sessions that end after thirty minutes without an event."""
     events = user_actions(spark, root).where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     return activity.sessions(events, gap_seconds).select(
         "user_id", "session_start", "session_end", "events", "purchases")
@@ -176,6 +184,7 @@ FROM s GROUP BY user_id, sid"""
 
 
 def user_event_funnel(spark, root):
+    """Per user: views, clicks, purchases, viewed items and items bought after a view."""
     events = user_actions(spark, root).where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("event_ts").isNotNull())
     return activity.funnel(events)
@@ -197,6 +206,7 @@ FROM u LEFT JOIN b USING (user_id)"""
 
 
 def item_popularity_top(spark, root, k: int = 10):
+    """The most purchased items of the user-event stream with distinct buyers and catalogue names."""
     events = user_actions(spark, root)
     products = read_table(spark, root, "products")
     return activity.popular_items(events, products, k)
@@ -211,6 +221,7 @@ SELECT rank, item_id, purchases, buyers, pr.name, pr.category FROM t LEFT JOIN p
 
 
 def daily_active_users_approx(spark, root, rsd: float = 0.01):
+    """Events and an estimate of distinct active users per UTC day of the user-event stream."""
     events = user_actions(spark, root).where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     return (events.groupBy(F.to_date("event_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -218,6 +229,7 @@ def daily_active_users_approx(spark, root, rsd: float = 0.01):
 
 
 def device_payload_decode(spark, root):
+    """Device name and status split out of each ``device:status`` payload, malformed ones flagged."""
     return device_status(spark, root).select("status_offset", "device_name", "status", "valid")
 
 
@@ -225,6 +237,7 @@ DEVICE_PAYLOAD_DECODE_SQL = f"""WITH {_STATUS} SELECT status_offset, device_name
 
 
 def device_status_flaps(spark, root):
+    """Per device: valid messages, status changes, Offline messages, latest status and since when it holds."""
     return activity.status_flaps(device_status(spark, root))
 
 
@@ -240,6 +253,7 @@ FROM r GROUP BY device"""
 
 
 def monitor_message_union(spark, root):
+    """The three monitored topics in one message table with a common envelope."""
     use_utc(spark)
     logs = msg.envelope(read_table(spark, root, "app_logs"), "app-logs", "log_offset", "log_partition",
                         "service", "headers")

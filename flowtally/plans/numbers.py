@@ -30,6 +30,7 @@ tokens AS (SELECT * FROM v WHERE value IS NOT NULL)"""
 
 
 def number_token_parse(spark, root):
+    """Whitespace tokens of the number lines read leniently as 32-bit integers."""
     return integer_tokens(spark, root).select("line_id", "position", "token", "value")
 
 
@@ -37,6 +38,7 @@ NUMBER_TOKEN_PARSE_SQL = f"WITH {_TOKENS} SELECT line_id, position, token, value
 
 
 def number_list_total(spark, root):
+    """Total of each line read as a list of numbers split by single spaces or commas, or null if any piece is bad."""
     return nb.list_totals(number_lines(spark, root))
 
 
@@ -48,6 +50,7 @@ FROM p"""
 
 
 def mapped_sum(spark, root):
+    """Count, sum, doubled sum and sum of squares of all integer tokens, without overflow."""
     return nb.mapped_sums(integer_tokens(spark, root))
 
 
@@ -58,6 +61,7 @@ FROM tokens"""
 
 
 def class_sum(spark, root):
+    """Count and sum of the integer tokens of the number lines by class, even or odd."""
     return nb.class_sums(integer_tokens(spark, root))
 
 
@@ -67,6 +71,7 @@ SELECT CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS class, count(*)::BI
 
 
 def global_max(spark, root):
+    """Largest integer token per number line, with the largest of the whole table."""
     return nb.line_maxima(integer_tokens(spark, root))
 
 

@@ -29,6 +29,7 @@ def read_by_date(spark, path: str, schema: T.StructType, date: str | None = None
 
 
 def parquet_roundtrip(spark, root):
+    """Enriched rows written as Parquet in one folder per swipe date and read back unchanged."""
     rows = tx.enrich(raw_transactions(spark, root)).select(*ROUNDTRIP_COLUMNS)
     path = work_dir(spark, "by-date") + "/table"
     write_by_date(rows, path)

@@ -47,6 +47,7 @@ def _upsert_job(spark, aggregated, keys, purpose):
 
 
 def log_level_window_counts(spark, root, window: str = "10 seconds"):
+    """Log messages per ten-second event-time window by level, maintained by a stream monitor."""
     counts = monitors.log_level_counts(_stream(spark, root, "app_logs"), window)
     return _upsert_job(spark, counts, ["window_start"], "log-levels").select(
         "window_start", "window_end", "info", "error", "debug", "other")
@@ -63,6 +64,7 @@ FROM w GROUP BY window_start"""
 
 
 def user_event_window_counts(spark, root, window: str = "60 seconds"):
+    """Click, view, purchase and other events per sixty-second window, maintained by a stream monitor."""
     counts = monitors.event_type_counts(_stream(spark, root, "user_actions"), window)
     return _upsert_job(spark, counts, ["window_start"], "event-types").select(
         "window_start", "window_end", "click", "view", "purchase", "other")
@@ -99,6 +101,7 @@ UNION ALL SELECT window_start, 4, 'other: ' || other FROM counts"""
 
 
 def event_sliding_counts(spark, root):
+    """Events, purchases and distinct users in five-minute windows sliding by one minute, to spot bursts."""
     counts = monitors.sliding_counts(_stream(spark, root, "user_actions"))
     return _upsert_job(spark, counts, ["window_start"], "sliding").select(
         "window_start", "window_end", "events", "purchases", "users")
@@ -131,6 +134,7 @@ SELECT device_name AS device, arg_max(status, status_offset) AS status, max(stat
 
 
 def number_stream_running_sum(spark, root):
+    """Running total of all integer tokens of a stream of text lines, emitted whole after each batch."""
     work = work_dir(spark, "running-sum")
     agg = monitors.running_sum(_stream(spark, root, "number_lines"))
     run_available(monitors.start_complete_snapshot(agg, f"{work}/total", f"{work}/checkpoint"))
@@ -142,6 +146,7 @@ SELECT CAST(sum(value::BIGINT) AS BIGINT) AS total_sum, count(*)::BIGINT AS toke
 
 
 def error_log_routing(spark, root):
+    """Raw payloads of ERROR-level log messages appended once each to an error log folder."""
     work = work_dir(spark, "error-log")
     log = monitors.ErrorLog(f"{work}/log")
     run_available(monitors.start_error_log(_stream(spark, root, "app_logs"), log, f"{work}/checkpoint"))
@@ -153,6 +158,7 @@ WHERE log_level = 'ERROR' AND payload IS NOT NULL"""
 
 
 def merchant_daily_report_stream(spark, root):
+    """The merchant daily report maintained from the transaction stream by upserts as late rows arrive."""
     work = work_dir(spark, "merchant-daily")
     report = UpsertTable(f"{work}/report", reports.REPORT_KEYS)
     run_available(reports.start_merchant_daily(_stream(spark, root, "card_txns"), report, f"{work}/checkpoint"))

@@ -19,6 +19,7 @@ def stop_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark, root):
+    """Occurrences of every space-separated word in all documents, case-sensitively."""
     return tx.word_counts(documents(spark, root))
 
 
@@ -31,6 +32,7 @@ kept AS (SELECT doc_id, token FROM tk WHERE token <> '' AND NOT regexp_full_matc
 
 
 def top_words(spark, root, k: int = 10):
+    """The most frequent lower-cased content words of the documents."""
     return tx.top_words(documents(spark, root), stop_words(spark, root), k)
 
 
@@ -41,6 +43,7 @@ FROM c ORDER BY count DESC, word LIMIT 10"""
 
 
 def stop_word_filter(spark, root):
+    """Per document, occurrences of each word token that is neither a stop word nor a number."""
     kept = tx.content_words(documents(spark, root), stop_words(spark, root))
     return kept.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("occurrences"))
 
@@ -50,6 +53,7 @@ SELECT doc_id, token, count(*)::BIGINT AS occurrences FROM kept GROUP BY ALL"""
 
 
 def heavy_hitter_words_approx(spark, root, support: float = 0.003):
+    """Frequent content words of the documents (above a share of all kept words) with their counts."""
     return tx.frequent_words(documents(spark, root), stop_words(spark, root), support)
 
 
@@ -59,6 +63,7 @@ SELECT word, approx_count FROM c WHERE approx_count > (SELECT sum(approx_count)
 
 
 def document_tokens(spark, root):
+    """Per document: token counts under space, ASCII-word and Unicode-word tokenisation, and distinct lower-case words."""
     return tx.token_counts(documents(spark, root))
 
 
@@ -75,6 +80,7 @@ words AS (SELECT word FROM w WHERE word <> '')"""
 
 
 def distinct_word_lengths(spark, root):
+    """Every distinct Unicode word of the documents with its length in code points."""
     return tx.word_lengths(documents(spark, root))
 
 
@@ -82,6 +88,7 @@ DISTINCT_WORD_LENGTHS_SQL = f"WITH {_WORDS} SELECT word, CAST(length(word) AS IN
 
 
 def palindrome_words(spark, root):
+    """Every distinct Unicode word reversed, with a case-insensitive palindrome flag."""
     return tx.palindromes(documents(spark, root))
 
 

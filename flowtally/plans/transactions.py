@@ -79,6 +79,7 @@ SELECT ingest_offset, swipe_ts, swipe_date, hour, amount_usd, amount_vnd, transa
 
 
 def assemble_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Swipe instant and date text built from the year, month, day and time texts of each message."""
     raw = raw_transactions(spark, root)
     ts = timefields.swipe_timestamp()
     return raw.select("ingest_offset", "year", "month", "day", "time", ts.alias("swipe_ts"),
@@ -90,6 +91,7 @@ SELECT ingest_offset, year, month, day, time, swipe_ts, swipe_date FROM enriched
 
 
 def extract_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per hour, the hour read from the time text alone."""
     raw = raw_transactions(spark, root)
     return (raw.groupBy(timefields.hour_of_time("time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("txn_count")))
@@ -100,6 +102,7 @@ SELECT hour, count(*)::BIGINT AS txn_count FROM enriched GROUP BY hour"""
 
 
 def parse_money(spark: SparkSession, root: str) -> DataFrame:
+    """Signed USD amount read from each amount text."""
     raw = raw_transactions(spark, root)
     return raw.select("ingest_offset", "amount", money.parse_usd("amount").alias("amount_usd"))
 
@@ -109,6 +112,7 @@ SELECT ingest_offset, amount, amount_usd FROM enriched"""
 
 
 def classify_sign(spark: SparkSession, root: str) -> DataFrame:
+    """Credit, Debit or Unknown for each message from the sign of its USD amount."""
     raw = raw_transactions(spark, root)
     usd = money.parse_usd("amount")
     return raw.select("ingest_offset", usd.alias("amount_usd"),
@@ -140,6 +144,7 @@ FROM enriched"""
 
 
 def transaction_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction message, replayed copies removed."""
     return distinct_transactions(spark, root).select(*tx.RAW_COLUMNS)
 
 
@@ -147,6 +152,7 @@ TRANSACTION_DEDUP_SQL = "SELECT DISTINCT ON (ingest_offset) * FROM card_txns"
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct enriched transactions without error reasons and not marked as fraud."""
     return clean_rows(spark, root, columns=[
         "swipe_ts", "swipe_date", "hour", "amount_usd", "amount_vnd",
         "transaction_type", "user", "card", "merchant_name", "mcc"])
@@ -172,6 +178,7 @@ FROM clean WHERE swipe_date IS NOT NULL GROUP BY ALL"""
 
 
 def merchant_period_report(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant report at day, month and year grain in one table."""
     daily = tx.merchant_daily(clean_rows(spark, root, columns=_REPORT_COLUMNS))
     return tx.merchant_periods(daily)
 
@@ -188,6 +195,7 @@ FROM g GROUP BY ALL"""
 
 
 def transaction_type_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct transactions, null amounts and USD total per type: Credit, Debit, Unknown."""
     return tx.type_summary(enriched_transactions(spark, root, columns=["transaction_type", "amount_usd"]))
 
 
@@ -214,6 +222,7 @@ SELECT ingest_offset, reasons, raw_time, raw_amount FROM r WHERE len(reasons) >
 
 
 def error_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and USD total per error reason, a row with several reasons counting for each."""
     rows = tx.enrich(raw_transactions(spark, root)).where(F.col("errors").isNotNull())
     return tx.error_reasons(tx.distinct_by_offset(rows, ["errors", "amount_usd"]))
 
@@ -227,6 +236,7 @@ FROM q GROUP BY reason"""
 
 
 def fraud_rate_by_mcc(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, labelled transactions, frauds and fraud rate per merchant category code."""
     return tx.fraud_by_mcc(distinct_transactions(spark, root, ["mcc", "is_fraud"]))
 
 
@@ -239,6 +249,7 @@ FROM src GROUP BY mcc"""
 
 
 def hourly_spend_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Clean transactions, USD total and mean per hour of day and channel."""
     return tx.hourly_profile(clean_rows(spark, root, columns=["hour", "use_chip", "amount_usd"]))
 
 
@@ -249,6 +260,7 @@ FROM clean WHERE hour IS NOT NULL GROUP BY ALL"""
 
 
 def user_top_spenders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The users with the largest clean USD spend."""
     top = tx.top_spenders(clean_rows(spark, root, columns=["user", "amount_usd"]), k)
     return top.select("rank", "user", "spend", "txns")
 
@@ -261,6 +273,7 @@ FROM s ORDER BY spend DESC NULLS LAST, "user" LIMIT 10"""
 
 
 def merchant_state_report(spark: SparkSession, root: str) -> DataFrame:
+    """Clean transactions, merchants and USD total per state (online as its own region) and month."""
     return tx.state_monthly(clean_rows(spark, root, columns=[
         "merchant_city", "merchant_state", "merchant_name", "swipe_date", "amount_usd"]))
 
@@ -274,6 +287,7 @@ FROM clean WHERE swipe_date IS NOT NULL GROUP BY ALL"""
 
 
 def late_arrival_report(spark: SparkSession, root: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Per arrival day: messages, messages without a swipe time, late messages and the largest delay."""
     rows = raw_transactions(spark, root).withColumn("swipe_ts", timefields.swipe_timestamp())
     return tx.late_arrivals(tx.distinct_by_offset(rows, ["ingest_ts", "swipe_ts"]), threshold_seconds)
 
@@ -287,6 +301,7 @@ FROM enriched GROUP BY ALL"""
 
 
 def distinct_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct merchant with its city, state and zip, compared exactly."""
     raw = raw_transactions(spark, root)
     return raw.select("merchant_name", "merchant_city", "merchant_state", "zip").distinct()
 
@@ -295,6 +310,7 @@ DISTINCT_MERCHANTS_SQL = """SELECT DISTINCT merchant_name, merchant_city, mercha
 
 
 def user_cards_collect(spark: SparkSession, root: str) -> DataFrame:
+    """Per card holder: sorted distinct cards and category codes, and distinct messages."""
     return tx.user_cards(raw_transactions(spark, root))
 
 
@@ -306,6 +322,7 @@ FROM card_txns WHERE "user" IS NOT NULL GROUP BY "user\""""
 
 
 def spend_anomaly_flags(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Transactions more than three standard deviations from their user's mean amount."""
     return tx.spend_anomalies(enriched_transactions(spark, root, columns=["user", "amount_usd"]), threshold)
 
 
@@ -320,6 +337,7 @@ SELECT * FROM z WHERE abs(z) > 3"""
 
 
 def card_spend_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Running USD total and position of every transaction within its user's card, in swipe order."""
     rows = tx.enrich(raw_transactions(spark, root)).where(
         F.col("swipe_ts").isNotNull() & F.col("amount_usd").isNotNull())
     return tx.card_running_totals(tx.distinct_by_offset(rows, ["user", "card", "swipe_ts", "amount_usd"]))
