@@ -376,3 +376,20 @@ def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10
 
 # Jobs without an exact statement: their results are estimates checked against error bounds.
 EXTRA_JOBS = ["merchant_distinct_users_approx", "amount_percentiles_approx"]
+
+
+def merchant_key_skew(spark: SparkSession, root: str, hot_share: float = 0.01) -> DataFrame:
+    """Rows per merchant, their share of all rows, and whether the merchant is a hot key.
+
+    Run before heavy per-merchant jobs to see which keys need salting or slicing; the total
+    is a scalar subquery over the per-merchant counts.
+    """
+    counts = raw_transactions(spark, root).groupBy("merchant_name").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
+    share = F.col("rows") / total
+    return counts.select("merchant_name", "rows", share.alias("share"), (share > hot_share).alias("hot"))
+
+
+MERCHANT_KEY_SKEW_SQL = """WITH c AS (SELECT merchant_name, count(*)::BIGINT AS rows FROM card_txns GROUP BY 1)
+SELECT merchant_name, rows, rows / (SELECT sum(rows) FROM c)::DOUBLE AS share,
+  rows / (SELECT sum(rows) FROM c)::DOUBLE > 0.01 AS hot FROM c"""
