@@ -253,20 +253,15 @@ def late_arrivals(rows: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 def user_cards(raw: DataFrame) -> DataFrame:
     """Per user: sorted distinct cards and category codes, and distinct messages.
 
-    Pairs are de-duplicated before collecting, so each collected list is bounded by the
-    number of distinct cards or codes, however many rows a user has.
+    Copies of a message are removed first (one row per offset), then one aggregation
+    collects the sets; each set is bounded by its domain (card indexes, four-digit codes),
+    and partial sets are merged map-side, so a very active user costs no more memory.
     """
-    users = raw.where(F.col("user").isNotNull())
-    cards = (users.where(F.col("card").isNotNull()).select("user", "card").distinct()
-             .groupBy("user").agg(F.sort_array(F.collect_list("card")).alias("cards")))
-    mccs = (users.where(F.col("mcc").isNotNull()).select("user", "mcc").distinct()
-            .groupBy("user").agg(F.sort_array(F.collect_list("mcc")).alias("mccs")))
-    txns = users.groupBy("user").agg(F.count_distinct("ingest_offset").alias("txns"))
-    return (txns.join(cards, "user", "left").join(mccs, "user", "left")
-            .select("user",
-                    F.coalesce("cards", F.array().cast("array<string>")).alias("cards"),
-                    F.coalesce("mccs", F.array().cast("array<string>")).alias("mccs"),
-                    "txns"))
+    messages = distinct_by_offset(raw.where(F.col("user").isNotNull()), ["user", "card", "mcc"])
+    return (messages.groupBy("user")
+            .agg(F.sort_array(F.collect_set("card")).alias("cards"),
+                 F.sort_array(F.collect_set("mcc")).alias("mccs"),
+                 F.count(F.lit(1)).alias("txns")))
 
 
 def spend_anomalies(rows: DataFrame, threshold: float = 3.0) -> DataFrame:

@@ -384,8 +384,9 @@ def merchant_key_skew(spark: SparkSession, root: str, hot_share: float = 0.01) -
     Run before heavy per-merchant jobs to see which keys need salting or slicing; the total
     is a scalar subquery over the per-merchant counts.
     """
-    counts = raw_transactions(spark, root).groupBy("merchant_name").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.select(F.sum("rows")).scalar()
+    raw = raw_transactions(spark, root)
+    counts = raw.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("rows"))
+    total = raw.select(F.count(F.lit(1))).scalar()
     share = F.col("rows") / total
     return counts.select("merchant_name", "rows", share.alias("share"), (share > hot_share).alias("hot"))
 
