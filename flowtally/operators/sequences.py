@@ -4,8 +4,12 @@ A window ``partitionBy(key).orderBy(t)`` sends every row of a key to one task, s
 third of the data becomes a third of the job on one core.  Here rows are instead
 range-partitioned on ``(key, order)`` into slices: a hot key spans many consecutive slices.
 Each slice computes its local running values, and a small per-``(slice, key)`` summary
-supplies what came before the slice (a running-total carry or the previous row).  The summary
-has at most one row per key per slice, so the carry step is cheap even for hot keys.
+supplies what came before the slice (a running-total carry or the previous row).
+
+Because slices hold contiguous ranges of the sort order, only the first key of a slice can
+have rows in earlier slices.  The carry table therefore has at most one row per slice: its
+size is bounded by the slice count, so it is broadcast and the rows are never shuffled for
+the join.
 """
 
 from __future__ import annotations
@@ -31,11 +35,12 @@ def slice_by_range(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on the slice and keys, treating null keys as equal (a null key is a group)."""
+    """Left join with the per-slice carry (at most one row per slice, broadcast) on the slice
+    and keys, treating null keys as equal (a null key is a group)."""
     r = right.select(*[F.col(c).alias(f"_r{c}") for c in [SLICE, *keys]],
                      *[c for c in right.columns if c not in (SLICE, *keys)])
     cond = [left[c].eqNullSafe(r[f"_r{c}"]) for c in [SLICE, *keys]]
-    joined = left.join(r, cond, "left")
+    joined = left.join(F.broadcast(r), cond, "left")
     return joined.drop(*[f"_r{c}" for c in [SLICE, *keys]])
 
 
@@ -52,15 +57,16 @@ def running_total(sliced: DataFrame, keys: list[str], order: list[Column | str],
              .withColumn("_lseq", F.row_number().over(w)))
     summary = sliced.groupBy(SLICE, *keys).agg(F.sum(value).alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(SLICE, *keys,
-                           F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_csum"),
-                           F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_ccnt"))
+    carry = (summary.select(SLICE, *keys,
+                            F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_csum"),
+                            F.coalesce(F.sum("_pcnt").over(before), F.lit(0)).alias("_ccnt"))
+             .where(F.col("_ccnt") > 0))
     joined = _join_on_keys(local, carry, keys)
-    total = F.coalesce(F.col("_lsum"), F.lit(0)) + F.col("_csum")
+    total = F.coalesce(F.col("_lsum"), F.lit(0)) + F.coalesce(F.col("_csum"), F.lit(0))
     if total_type:
         total = total.cast(total_type)
     return (joined.withColumn(total_name, total)
-            .withColumn(seq_name, (F.col("_lseq") + F.col("_ccnt")).cast("bigint"))
+            .withColumn(seq_name, (F.col("_lseq") + F.coalesce(F.col("_ccnt"), F.lit(0))).cast("bigint"))
             .drop("_lsum", "_lseq", "_csum", "_ccnt"))
 
 
@@ -72,8 +78,10 @@ def previous_value(sliced: DataFrame, keys: list[str], order: list[Column | str]
              .withColumn("_lpos", F.row_number().over(w)))
     order_struct = F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
     summary = sliced.groupBy(SLICE, *keys).agg(F.max_by(F.col(value), order_struct).alias("_plast"))
-    carry = summary.select(SLICE, *keys,
-                           F.lag("_plast").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_cprev"))
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    carry = (summary.select(SLICE, *keys, F.lag("_plast").over(by_slice).alias("_cprev"),
+                            F.lag(SLICE).over(by_slice).alias("_earlier"))
+             .where(F.col("_earlier").isNotNull()).drop("_earlier"))
     joined = _join_on_keys(local, carry, keys)
     return (joined.withColumn(name, F.when(F.col("_lpos") == 1, F.col("_cprev")).otherwise(F.col("_lprev")))
             .drop("_lprev", "_lpos", "_cprev"))
