@@ -20,15 +20,28 @@ SPACE = " "
 
 ALL_DIGITS = r"^[0-9]+$"
 
+# Token patterns: the maximal runs between the separators above, so counting matches of a
+# token pattern counts the non-empty pieces of the matching split without building arrays.
+ASCII_WORD = r"[A-Za-z0-9_]+"
+UNICODE_WORD = r"[\p{L}\p{M}\p{N}_]+"
+NON_SPACE = r"[^ ]+"
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def tokens(text: Column | str, separators: str) -> Column:
-    """Split ``text`` on a separator pattern and drop empty pieces; null text gives []."""
-    parts = F.split(F.coalesce(_c(text), F.lit("")), separators)
-    return F.filter(parts, lambda t: t != "")
+    """Split ``text`` on a separator pattern and drop empty pieces; null text gives [].
+
+    ``array_remove`` is code-generated, unlike a lambda ``filter``.
+    """
+    return F.array_remove(F.split(F.coalesce(_c(text), F.lit("")), separators), "")
+
+
+def count_tokens(text: Column | str, token_pattern: str) -> Column:
+    """Number of tokens, as matches of a token pattern; null text counts 0."""
+    return F.regexp_count(F.coalesce(_c(text), F.lit("")), F.lit(token_pattern))
 
 
 def space_tokens(text):

@@ -54,12 +54,17 @@ def frequent_words(docs: DataFrame, stop_words: DataFrame, support: float = 0.00
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
+    """Per document: tokens under three tokenisations and distinct lower-case Unicode words.
+
+    Counts are regex match counts over the whole text (no token arrays are built); only the
+    distinct count materialises the document's words.
+    """
     uni = tk.unicode_words("text")
     return docs.select(
         "doc_id",
-        F.size(tk.space_tokens("text")).cast("bigint").alias("space_tokens"),
-        F.size(tk.ascii_words("text")).cast("bigint").alias("ascii_tokens"),
-        F.size(uni).cast("bigint").alias("unicode_tokens"),
+        tk.count_tokens("text", tk.NON_SPACE).cast("bigint").alias("space_tokens"),
+        tk.count_tokens("text", tk.ASCII_WORD).cast("bigint").alias("ascii_tokens"),
+        tk.count_tokens("text", tk.UNICODE_WORD).cast("bigint").alias("unicode_tokens"),
         F.size(F.array_distinct(F.transform(uni, F.lower))).cast("bigint").alias("distinct_lower"))
 
 

@@ -15,17 +15,17 @@ from flowtally.session import read_table, use_utc
 
 def app_logs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return msg.decode_logs(read_table(spark, root, "app_logs"))
+    return msg.decode_logs(read_table(spark, root, "app_logs", spread_by="log_offset"))
 
 
 def user_actions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return msg.decode_events(read_table(spark, root, "user_actions"))
+    return msg.decode_events(read_table(spark, root, "user_actions", spread_by="event_offset"))
 
 
 def device_status(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return msg.decode_status(read_table(spark, root, "device_status"))
+    return msg.decode_status(read_table(spark, root, "device_status", spread_by="status_offset"))
 
 
 # DuckDB forms of the decoders.

@@ -10,7 +10,7 @@ from flowtally.session import read_table, use_utc
 
 def number_lines(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "number_lines")
+    return read_table(spark, root, "number_lines", spread_by="line_id")
 
 
 def integer_tokens(spark, root) -> DataFrame:

@@ -11,7 +11,7 @@ from flowtally.session import read_table, use_utc
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "documents")
+    return read_table(spark, root, "documents", spread_by="doc_id")
 
 
 def stop_words(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ DEFAULT_RATE = money.FALLBACK_RATE
 
 def raw_transactions(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "card_txns")
+    return read_table(spark, root, "card_txns", spread_by="ingest_offset")
 
 
 def distinct_transactions(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

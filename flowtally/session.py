@@ -53,9 +53,25 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read one stored table ``<root>/<name>.parquet``.
+
+    With ``spread_by``, a table whose scan yields fewer splits than the session's parallelism
+    (a small file with a single row group) is hash-partitioned on that column first, so
+    per-row work such as parsing and tokenising uses every core.  Large tables already scan
+    as many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread_by:
+        df = spread_small_input(df, spread_by)
+    return df
+
+
+def spread_small_input(df: DataFrame, key: str) -> DataFrame:
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -138,3 +138,12 @@ def test_validated_aggregate_refuses_bad_rows(spark):
     import pytest
     with pytest.raises(ValueError):
         validated_aggregate(df, "nope")
+
+
+def test_token_counts_equal_split_sizes(spark):
+    texts = ["été x_1.  Hello,hello", "", None, "  a  b ", "\tx\ny z", "a-b_c 9"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for pattern, split_fn in [(tokens.NON_SPACE, tokens.space_tokens), (tokens.ASCII_WORD, tokens.ascii_words),
+                              (tokens.UNICODE_WORD, tokens.unicode_words)]:
+        got = df.select(tokens.count_tokens("t", pattern).alias("c"), F.size(split_fn("t")).alias("s")).collect()
+        assert all(r.c == r.s for r in got), pattern
