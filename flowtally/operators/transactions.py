@@ -152,6 +152,18 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", reasons)
 
 
+def write_split(rows: DataFrame, path: str) -> None:
+    """Write rows with ``reasons`` to ``outcome=valid`` and ``outcome=quarantine`` in one pass."""
+    outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
+    rows.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_outcome(spark, path: str, schema: T.StructType, outcome: str) -> DataFrame:
+    """Rows of one outcome (``valid`` or ``quarantine``); only that folder is read."""
+    full = T.StructType(list(schema.fields) + [T.StructField("outcome", T.StringType())])
+    return spark.read.schema(full).parquet(path).where(F.col("outcome") == outcome).drop("outcome")
+
+
 # ---------------------------------------------------------------- reports
 
 def _sum38(c: str) -> Column:

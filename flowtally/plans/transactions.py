@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions import money, timefields
 from flowtally.operators import transactions as tx
-from flowtally.session import read_table, use_utc
+from flowtally.session import read_table, use_utc, work_dir
 
 DEFAULT_RATE = money.FALLBACK_RATE
 
@@ -206,11 +206,19 @@ SELECT transaction_type, count(*)::BIGINT AS txn_count,
 
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct messages whose swipe time or amount cannot be read, with the reasons."""
+    """Distinct messages whose swipe time or amount cannot be read, with the reasons.
+
+    Valid and quarantined rows are written in one pass to separate folders
+    (``outcome=valid`` and ``outcome=quarantine``); the quarantine is read back.
+    """
     rows = tx.quarantine_reasons(tx.enrich(raw_transactions(spark, root), DEFAULT_RATE, keep=["amount"]))
-    bad = rows.where(F.size("reasons") > 0).select(
-        "ingest_offset", "reasons", F.col("time").alias("raw_time"), F.col("amount").alias("raw_amount"))
-    return tx.distinct_by_offset(bad, ["reasons", "raw_time", "raw_amount"])
+    rows = tx.distinct_by_offset(rows.withColumnsRenamed({"time": "raw_time", "amount": "raw_amount"}),
+                                 [c if c != "time" else "raw_time" for c in tx.ENRICHED_COLUMNS]
+                                 + ["raw_amount", "reasons"])
+    path = work_dir(spark, "quarantine") + "/split"
+    tx.write_split(rows, path)
+    bad = tx.read_outcome(spark, path, rows.schema, "quarantine")
+    return bad.select("ingest_offset", "reasons", "raw_time", "raw_amount")
 
 
 TRANSACTION_QUARANTINE_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH},

@@ -144,3 +144,17 @@ def test_merchant_segments_cover_merchants(spark, root):
     clean = transactions.clean_rows(spark, root).where(F.col("merchant_name").isNotNull())
     assert seg.count() == clean.select("merchant_name").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_quarantine_and_valid_rows_cover_every_message(spark, any_root):
+    from flowtally.session import work_dir
+    rows = tx.quarantine_reasons(tx.enrich(transactions.raw_transactions(spark, any_root)))
+    rows = tx.distinct_by_offset(rows, ["swipe_ts", "amount_usd", "reasons"])
+    path = work_dir(spark, "split-test")
+    tx.write_split(rows, path)
+    valid = tx.read_outcome(spark, path, rows.schema, "valid")
+    bad = tx.read_outcome(spark, path, rows.schema, "quarantine")
+    distinct = transactions.raw_transactions(spark, any_root).select("ingest_offset").distinct().count()
+    assert valid.count() + bad.count() == distinct
+    assert valid.where(F.col("swipe_ts").isNull() | F.col("amount_usd").isNull()).count() == 0
+    assert valid.select("ingest_offset").intersect(bad.select("ingest_offset")).count() == 0
