@@ -68,8 +68,14 @@ def read_table(spark: SparkSession, root: str, name: str, spread_by: str | None
 
 
 def spread_small_input(df: DataFrame, key: str) -> DataFrame:
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than the parallelism."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < target:
         return df.repartition(target, key)
     return df
 
