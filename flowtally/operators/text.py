@@ -35,9 +35,20 @@ def content_words(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     return drop_stop_words(toks, stop_words)
 
 
+def lower_word_counts(docs: DataFrame, stop_words: DataFrame, name: str = "count") -> DataFrame:
+    """Occurrences of each lower-cased ASCII word that is neither a stop word nor a number.
+
+    Both removal rules depend only on the lower-cased form, so words are counted first (a
+    map-side combined aggregation) and the rules are applied to distinct words only.
+    """
+    tokens = docs.select(F.explode(tk.ascii_words("text")).alias("token"))
+    words = tokens.select(F.lower("token").alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias(name))
+    return drop_stop_words(counts, stop_words, token="word")
+
+
 def top_words(docs: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
-    words = content_words(docs, stop_words).select(F.lower("token").alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    counts = lower_word_counts(docs, stop_words)
     return top_k(counts, k, [F.desc("count"), F.asc("word")]).select("rank", "word", "count")
 
 
@@ -47,8 +58,7 @@ def frequent_words(docs: DataFrame, stop_words: DataFrame, support: float = 0.00
     Counts come from a map-side combined word count, so they are exact; the total N is a
     scalar subquery over the same counts.
     """
-    words = content_words(docs, stop_words).select(F.lower("token").alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("approx_count"))
+    counts = lower_word_counts(docs, stop_words, "approx_count")
     total = counts.select(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") > total * F.lit(support))
 
