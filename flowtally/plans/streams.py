@@ -160,7 +160,7 @@ WHERE log_level = 'ERROR' AND payload IS NOT NULL"""
 def merchant_daily_report_stream(spark, root):
     """The merchant daily report maintained from the transaction stream by upserts as late rows arrive."""
     work = work_dir(spark, "merchant-daily")
-    report = UpsertTable(f"{work}/report", reports.REPORT_KEYS)
+    report = UpsertTable(f"{work}/report", reports.REPORT_KEYS, compact_every=reports.COMPACT_EVERY)
     run_available(reports.start_merchant_daily(_stream(spark, root, "card_txns"), report, f"{work}/checkpoint"))
     return report.read(spark).select("merchant_name", "swipe_date", "txn_count", "credit_count",
                                      "debit_count", "amount_usd", "amount_vnd")

@@ -1,9 +1,14 @@
 """A keyed table kept current by upserts from streaming micro-batches.
 
 Update-mode aggregations emit, per micro-batch, the new values of the keys that changed.
-Each batch is written to its own ``batch_id=<n>`` folder (overwritten if the batch is
-retried, so a retry is idempotent); the current content of the table is the newest version
-of every key.  ``compact`` folds all versions into one base snapshot.
+Each batch is written to its own ``versions/batch_id=<n>`` folder (overwritten if the batch
+is retried, so a retry is idempotent); the current content of the table is the newest
+version of every key.
+
+``compact`` folds everything up to the newest batch into ``snapshots/upto=<n>``.  Readers
+start from the newest snapshot and apply only the versions written after it, so reading
+cost stays bounded by the table size plus recent changes however long the stream runs.
+Older folders are left in place for the owner of the table to expire.
 """
 
 from __future__ import annotations
@@ -15,24 +20,75 @@ from pyspark.sql import types as T
 VERSION = "batch_id"
 
 
+def _child_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the ``<prefix>=<n>`` folders under ``path`` that hold a commit marker."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 class UpsertTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+
+    @property
+    def versions_path(self) -> str:
+        return f"{self.path}/versions"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: store the changed rows of one micro-batch."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/{VERSION}={int(batch_id)}")
+        batch.write.mode("overwrite").parquet(f"{self.versions_path}/{VERSION}={int(batch_id)}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != VERSION]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """Newest version of every key."""
-        try:
-            versions = spark.read.parquet(self.path)
-        except Exception:
+        snaps = _child_ids(spark, self.snapshots_path, "upto")
+        batches = _child_ids(spark, self.versions_path, VERSION)
+        base_id = snaps[-1] if snaps else -1
+        newer = [b for b in batches if b > base_id]
+        parts = []
+        if snaps:
+            parts.append(spark.read.parquet(f"{self.snapshots_path}/upto={base_id}")
+                         .withColumn(VERSION, F.lit(base_id)))
+        if newer:
+            parts.append(spark.read.option("basePath", self.versions_path)
+                         .parquet(*[f"{self.versions_path}/{VERSION}={b}" for b in newer]))
+        if not parts:
             if schema is None:
-                raise
+                raise FileNotFoundError(f"no committed batches in {self.path}")
             return spark.createDataFrame([], schema)
-        values = [c for c in versions.columns if c not in self.keys and c != VERSION]
-        latest = (versions.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_v")))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self._latest(rows)
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current content as a snapshot of everything up to the newest batch."""
+        batches = _child_ids(spark, self.versions_path, VERSION)
+        if not batches:
+            return None
+        upto = batches[-1]
+        current = self.read(spark)
+        current.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
+        return upto

@@ -19,6 +19,8 @@ from flowtally.streaming.runner import start
 
 REPORT_KEYS = ["merchant_name", "swipe_date"]
 LATENESS = "11 days"
+# Micro-batches between snapshots of the stored report.
+COMPACT_EVERY = 50
 
 
 def merchant_daily_stream(messages: DataFrame, rate=money.FALLBACK_RATE, lateness: str = LATENESS) -> DataFrame:

@@ -160,3 +160,17 @@ def test_export_failure_stops_and_retries(spark, work):
     run_available(export.start_export(export.stored_rows_stream(spark, f"{work}/stored"), f"file://{endpoint}",
                                       f"{work}/ck-e", max_requests_per_second=1000))
     assert len(os.listdir(endpoint)) == again
+
+
+def test_upsert_compaction_keeps_content(spark, work):
+    table = UpsertTable(f"{work}/c", ["k"])
+    table.write_batch(spark.createDataFrame([("x", 1), ("y", 1)], "k string, v int"), 0)
+    table.write_batch(spark.createDataFrame([("x", 2)], "k string, v int"), 1)
+    assert table.compact(spark) == 1
+    table.write_batch(spark.createDataFrame([("y", 3), ("z", 1)], "k string, v int"), 2)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("x", 2), ("y", 3), ("z", 1)]
+    auto = UpsertTable(f"{work}/auto", ["k"], compact_every=2)
+    for i in range(5):
+        auto.write_batch(spark.createDataFrame([("x", i)], "k string, v int"), i)
+    assert [tuple(r) for r in auto.read(spark).collect()] == [("x", 4)]
+    assert os.path.isdir(f"{work}/auto/snapshots/upto=4")
