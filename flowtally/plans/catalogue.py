@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.operators import catalogue as cat
+from flowtally.operators.sql import run_sql
 from flowtally.session import read_table, use_utc
 
 # Parameters of the registered jobs: a price threshold in VND and name searches.
@@ -117,3 +118,21 @@ VALIDATED_COLUMN_AGGREGATE_SQL = """SELECT 'price' AS column_name, count(*)::BIG
   CASE WHEN count(*) FILTER (WHERE price IS NULL) = 0 THEN sum(price)::DOUBLE END AS total,
   CASE WHEN count(*) FILTER (WHERE price IS NULL) = 0 THEN avg(price)::DOUBLE END AS mean
 FROM products"""
+
+
+# The per-category catalogue report as Spark SQL text.
+CATEGORY_REPORT_SPARK_SQL = """
+SELECT category, count(*) AS products, count(price) AS priced, CAST(sum(price) AS BIGINT) AS price_sum,
+       CAST(sum(CAST(quantity AS BIGINT)) AS BIGINT) AS total_quantity
+FROM {products}
+GROUP BY category"""
+
+
+def category_report_sql(spark, root):
+    """Products, priced products, price total and stock per category, written as SQL text."""
+    return run_sql(spark, CATEGORY_REPORT_SPARK_SQL, products=products(spark, root))
+
+
+CATEGORY_REPORT_SQL_SQL = """SELECT category, count(*)::BIGINT AS products, count(price)::BIGINT AS priced,
+  CAST(sum(price) AS BIGINT) AS price_sum, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM products GROUP BY category"""
