@@ -49,9 +49,17 @@ def parse_json(payload: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_c(payload), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def json_ok(parsed: Column) -> Column:
-    """True when the payload parsed as a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+# The whole payload is one object: text after its closing brace makes it invalid JSON, which
+# the JSON reader alone would ignore.
+ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+
+
+def json_ok(parsed: Column, payload: Column | str | None = None) -> Column:
+    """True when the payload parsed as a JSON object (and, given the payload, nothing follows it)."""
+    ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
+    if payload is not None:
+        ok = ok & _c(payload).rlike(ONE_OBJECT)
+    return ok
 
 
 def json_field(parsed: Column, name: str) -> Column:

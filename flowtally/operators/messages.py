@@ -22,7 +22,7 @@ EVENT_TYPES = ["click", "view", "purchase"]
 def decode_logs(logs: DataFrame) -> DataFrame:
     """Add service_name, message, timestamp, corrupt, log_level and event_ts."""
     parsed = m.parse_json("payload", m.LOG_PAYLOAD)
-    ok = m.json_ok(parsed)
+    ok = m.json_ok(parsed, "payload")
     out = logs.withColumn("_p", parsed).withColumns({
         "service_name": F.when(ok, F.col("_p.service_name")),
         "message": F.when(ok, F.col("_p.message")),
@@ -44,7 +44,7 @@ def level_counts(logs: DataFrame) -> list:
 def decode_events(events: DataFrame) -> DataFrame:
     """Add event_type, user_id, item_id (64-bit, quoted numbers allowed) and event_ts."""
     parsed = m.parse_json("payload", m.EVENT_PAYLOAD)
-    ok = m.json_ok(parsed)
+    ok = m.json_ok(parsed, "payload")
     out = events.withColumn("_p", parsed).withColumns({
         "event_type": F.when(ok, F.col("_p.event_type")),
         "user_id": m.lenient_bigint(F.when(ok, F.col("_p.user_id"))),

@@ -82,7 +82,7 @@ def test_header_lookup_last_wins(spark):
 def test_json_decode_keeps_bad_rows(spark):
     # Payloads made up for the test: one valid, one truncated, one with a number and extra field.
     payloads = ['{"service_name": "a", "message": "x\\ny", "timestamp": "2024-12-01T00:00:00"}', '{bad', None,
-                '{"service_name": 5, "message": "é", "extra": 1}']
+                '{"service_name": 5, "message": "é", "extra": 1}', '{"service_name": "a"} trailing', '[1, 2]']
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "log_offset bigint, payload string")
     df = df.withColumn("headers", F.array().cast(messages.HEADERS))
     from flowtally.operators.messages import decode_logs
@@ -91,6 +91,8 @@ def test_json_decode_keeps_bad_rows(spark):
     assert out[1].service_name is None and out[1].corrupt == "{bad"
     assert out[2].service_name is None and out[2].corrupt is None
     assert out[3].service_name == "5" and out[3].message == "é" and out[3].timestamp is None
+    assert out[4].service_name is None and out[4].corrupt == '{"service_name": "a"} trailing'
+    assert out[5].service_name is None and out[5].corrupt == "[1, 2]"
 
 
 def test_device_status_codec(spark):
