@@ -48,7 +48,9 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(errors)]" in reasons
     merchants = formatted(transactions.merchant_distinct_users_approx(spark, ROOT))
     assert "PushedFilters: [IsNotNull(merchant_name)]" in merchants
-    assert "ReadSchema: struct<user:string,merchant_name:string>" in merchants
+    read = set(re.search(r"ReadSchema: struct<([^>]*)>", merchants).group(1).split(","))
+    # The offset is read only to spread a small single-split table across cores.
+    assert read - {"ingest_offset:bigint"} == {"user:string", "merchant_name:string"}
 
 
 def test_top_k_is_not_a_full_sort(spark):
