@@ -9,6 +9,9 @@ the transport stays a thin edge.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowtally.operators import transactions as tx
 
 
 def kafka_stream_options(servers: str, topic: str, starting_offsets: str = "earliest",
@@ -33,3 +36,32 @@ def read_topic(spark: SparkSession, servers: str, topic: str, **kwargs) -> DataF
 
 def kafka_sink_options(servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
+def transactions_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Transaction messages (keyless UTF-8 JSON with the producer's fifteen fields) in the
+    stored table's shape: offset, partition and broker time, then the fifteen text fields."""
+    shaped = envelopes.select(F.col("offset").alias("ingest_offset"), F.col("partition").alias("ingest_partition"),
+                              F.col("timestamp").alias("ingest_ts"), "value")
+    return tx.decode_messages(shaped).select(*tx.RAW_COLUMNS)
+
+
+def logs_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Log messages in the stored table's shape: the key is the service, headers are kept."""
+    return envelopes.select(F.col("offset").alias("log_offset"), F.col("partition").alias("log_partition"),
+                            F.col("key").cast("string").alias("service"), "headers",
+                            F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("broker_ts"))
+
+
+def events_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """User events in the stored table's shape: the key is the event type as sent."""
+    return envelopes.select(F.col("offset").alias("event_offset"), F.col("partition").alias("event_partition"),
+                            F.col("key").cast("string").alias("event_key"),
+                            F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("broker_ts"))
+
+
+def status_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Device status messages in the stored table's shape: the key is the device."""
+    return envelopes.select(F.col("offset").alias("status_offset"), F.col("partition").alias("status_partition"),
+                            F.col("key").cast("string").alias("device"),
+                            F.col("value").cast("string").alias("payload"), F.col("timestamp").alias("broker_ts"))
