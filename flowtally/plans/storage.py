@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowtally.operators import transactions as tx
-from flowtally.plans.streams import TRANSACTION_STREAM_INGEST_SQL, _stream
+from flowtally.plans.streams import _stream
 from flowtally.plans.transactions import _ALL_SRC, _DISTINCT_SRC, _ENRICH, raw_transactions
 from flowtally.session import work_dir
 from flowtally.sinks.files import read_csv_folder

@@ -8,11 +8,10 @@ checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowtally.operators import transactions as tx
 from flowtally.plans.monitors import _EVENTS, _LOGS, _STATUS
-from flowtally.plans.transactions import _DISTINCT_SRC, _ENRICH, _CLEAN, MERCHANT_DAILY_REPORT_SQL
+from flowtally.plans.transactions import _DISTINCT_SRC, _ENRICH, MERCHANT_DAILY_REPORT_SQL
 from flowtally.plans.numbers import _TOKENS
 from flowtally.session import use_utc, work_dir
 from flowtally.sinks.files import read_csv_folder

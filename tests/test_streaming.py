@@ -6,7 +6,6 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowtally.functions import messages as m
 from flowtally.operators import transactions as tx
