@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one small job over the (small) side; past the bound the join stays a
-    shuffle join, which adaptive execution may still turn into a broadcast at run time.
+    The side is persisted before it is counted, so a derived table (an aggregate, a
+    filtered lookup) is computed once for the count and the join together.  Past the bound
+    the cache is released and the join stays a shuffle join, which adaptive execution may
+    still turn into a broadcast from measured sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
