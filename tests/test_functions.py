@@ -1,4 +1,7 @@
-"""Column functions on small hand-made rows, including malformed ones."""
+"""Column functions on small hand-made rows, including malformed ones.
+
+Every amount, time, token, header and payload below is made up for the tests.
+"""
 
 from decimal import Decimal
 

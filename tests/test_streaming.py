@@ -24,6 +24,7 @@ RAW_SCHEMA = ("ingest_offset bigint, ingest_partition int, ingest_ts timestamp,
 
 
 def txn(offset, ts, amount="$10.00", day="1", time="10:00", merchant="m1", errors=None, fraud="No", zip_="00042"):
+    """A card transaction message made up for the test."""
     return (offset, 0, ts, "7", "0", "2024", "3", day, time, amount, "Chip Transaction", merchant, "City",
             "CA", zip_, "5411", errors, fraud)
 
@@ -79,6 +80,7 @@ def test_window_counts_take_late_rows_within_lateness(spark, work):
 def test_latest_status_and_rejects_across_batches(spark, work):
     schema = "status_offset bigint, status_partition int, device string, payload string, broker_ts timestamp"
     now = datetime.now(UTC)
+    # Device status messages made up for the test, malformed ones included.
     pieces = [[(1, 0, "a", "a:Online", now)], [(2, 0, "a", "a:Offline", now), (3, 0, "a", "a:b:c", now),
                                                 (4, 0, "b", "b:online", now), (5, 0, None, None, now)]]
     table = UpsertTable(f"{work}/table", ["device"])
@@ -96,6 +98,7 @@ def test_running_sum_after_each_batch(spark, work):
     schema = "line_id bigint, received_at timestamp, line string"
     now = datetime.now(UTC)
     totals = []
+    # Number lines made up for the test.
     for rows in ([(1, now, "1 2 x")], [(2, now, "3.7 -4 2147483648")]):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/in")
         stream = folder_stream(spark, f"{work}/in", spark.createDataFrame([], schema).schema)
