@@ -16,6 +16,7 @@ from flowtally.plans.numbers import _TOKENS
 from flowtally.session import use_utc, work_dir
 from flowtally.sinks.files import read_csv_folder
 from flowtally.sinks.upsert import UpsertTable
+from flowtally.sources import schemas
 from flowtally.sources.streams import table_stream
 from flowtally.streaming import ingest, monitors, reports
 from flowtally.streaming.runner import run_available
@@ -23,7 +24,7 @@ from flowtally.streaming.runner import run_available
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
-    return table_stream(spark, root, name)
+    return table_stream(spark, root, name, schema=schemas.BY_TABLE[name])
 
 
 def transaction_stream_ingest(spark, root):

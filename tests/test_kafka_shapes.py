@@ -35,3 +35,10 @@ def test_subscription_options():
     opts = kafka.kafka_stream_options("broker:9092", "app-logs", max_offsets_per_trigger=1000)
     assert opts["subscribe"] == "app-logs" and opts["startingOffsets"] == "earliest"
     assert opts["includeHeaders"] == "true" and opts["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_declared_schemas_match_the_tables(spark):
+    from flowtally.sources import schemas
+    for name, schema in schemas.BY_TABLE.items():
+        stored = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").schema
+        assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in schema.fields], name
