@@ -300,3 +300,23 @@ def card_running_totals(rows: DataFrame) -> DataFrame:
     out = sequences.running_total(sliced, keys, order, "amount_usd", "running_usd", "seq",
                                   total_type="decimal(38,2)")
     return out.select("ingest_offset", "user", "card", "swipe_ts", "amount_usd", "seq", "running_usd")
+
+
+def monthly_trend(periods: DataFrame) -> DataFrame:
+    """Month-over-month change of each merchant's clean USD total.
+
+    Works on the month rows of the period report, so the per-merchant window holds one row
+    per month however many transactions a merchant has.  The change is null when the
+    merchant has no row for the calendar month before.
+    """
+    months = periods.where(F.col("grain") == "month").select(
+        "merchant_name", F.col("period_start").alias("month_start"), "txn_count", "amount_usd")
+    w = Window.partitionBy("merchant_name").orderBy("month_start")
+    prev_month = F.lag("month_start").over(w)
+    prev_amount = F.when(prev_month == F.add_months("month_start", -1), F.lag("amount_usd").over(w))
+    change = (F.col("amount_usd") - F.col("prev_amount_usd")).cast("decimal(38,2)")
+    return (months.withColumn("prev_amount_usd", prev_amount)
+            .withColumn("change_usd", change)
+            .withColumn("change_ratio", F.when(F.col("prev_amount_usd") != 0,
+                                               F.col("change_usd").cast("double") /
+                                               F.abs(F.col("prev_amount_usd")).cast("double"))))

@@ -402,3 +402,22 @@ def merchant_key_skew(spark: SparkSession, root: str, hot_share: float = 0.01) -
 MERCHANT_KEY_SKEW_SQL = """WITH c AS (SELECT merchant_name, count(*)::BIGINT AS rows FROM card_txns GROUP BY 1)
 SELECT merchant_name, rows, rows / (SELECT sum(rows) FROM c)::DOUBLE AS share,
   rows / (SELECT sum(rows) FROM c)::DOUBLE > 0.01 AS hot FROM c"""
+
+
+def merchant_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's clean USD total per month with its change from the month before."""
+    daily = tx.merchant_daily(clean_rows(spark, root, columns=_REPORT_COLUMNS))
+    return tx.monthly_trend(tx.merchant_periods(daily))
+
+
+MERCHANT_MONTHLY_TREND_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH}, {_CLEAN},
+m AS (SELECT merchant_name, CAST(date_trunc('month', CAST(swipe_date AS DATE)) AS DATE) AS month_start,
+        count(*)::BIGINT AS txn_count, CAST(sum(amount_usd) AS DECIMAL(38,2)) AS amount_usd
+      FROM clean WHERE swipe_date IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, CASE WHEN lag(month_start) OVER w = month_start - INTERVAL 1 MONTH THEN lag(amount_usd) OVER w END
+        AS prev_amount_usd FROM m WINDOW w AS (PARTITION BY merchant_name ORDER BY month_start))
+SELECT merchant_name, month_start, txn_count, amount_usd, prev_amount_usd,
+  CAST(amount_usd - prev_amount_usd AS DECIMAL(38,2)) AS change_usd,
+  CASE WHEN prev_amount_usd <> 0 THEN CAST(amount_usd - prev_amount_usd AS DOUBLE) / abs(CAST(prev_amount_usd AS DOUBLE)) END
+    AS change_ratio
+FROM l"""
