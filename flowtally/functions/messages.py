@@ -49,16 +49,17 @@ def parse_json(payload: Column | str, schema: T.StructType) -> Column:
     return F.from_json(_c(payload), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-# The whole payload is one object: text after its closing brace makes it invalid JSON, which
-# the JSON reader alone would ignore.
-ONE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+# JSON white space around a value.
+JSON_SPACE = " \t\n\r"
 
 
 def json_ok(parsed: Column, payload: Column | str | None = None) -> Column:
-    """True when the payload parsed as a JSON object (and, given the payload, nothing follows it)."""
+    """True when the payload parsed as a JSON object and, given the payload, nothing follows
+    the object's closing brace (text the JSON reader alone would ignore)."""
     ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
     if payload is not None:
-        ok = ok & _c(payload).rlike(ONE_OBJECT)
+        body = F.btrim(_c(payload), F.lit(JSON_SPACE))
+        ok = ok & body.startswith("{") & body.endswith("}")
     return ok
 
 
