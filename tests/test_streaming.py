@@ -176,3 +176,18 @@ def test_upsert_compaction_keeps_content(spark, work):
         auto.write_batch(spark.createDataFrame([("x", i)], "k string, v int"), i)
     assert [tuple(r) for r in auto.read(spark).collect()] == [("x", 4)]
     assert os.path.isdir(f"{work}/auto/snapshots/upto=4")
+
+
+def test_ingest_to_parquet_and_export_from_it(spark, work):
+    t0 = datetime(2024, 3, 1, 10, 0, tzinfo=UTC)
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    spark.createDataFrame([txn(1, t0), txn(1, t0), txn(2, t0, zip_=None)], schema).write.parquet(f"{work}/in")
+    run_available(ingest.start_ingest(folder_stream(spark, f"{work}/in", schema), f"{work}/out", f"{work}/ck",
+                                      fmt="parquet"))
+    rows = spark.read.parquet(f"{work}/out")
+    assert sorted(r.ingest_offset for r in rows.collect()) == [1, 2]
+    endpoint = f"{work}/endpoint"
+    run_available(export.start_export(export.stored_rows_stream(spark, f"{work}/out", fmt="parquet"),
+                                      f"file://{endpoint}", f"{work}/ck-e", max_requests_per_second=1000))
+    drops = [json.load(open(os.path.join(endpoint, f))) for f in os.listdir(endpoint)]
+    assert sorted(o for d in drops for o in d["offsets"]) == [1, 2]
