@@ -13,23 +13,18 @@ def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per-user activity sessions that end after ``gap_seconds`` without an event.
 
     Rows are range-sliced per user so that a very active user is spread over many tasks;
-    the previous event time and the running session number carry across slices.
+    each row learns its session's start time, carried across slices when a session spans
+    them, and sessions are then aggregated on (user, start).
     """
     keys = ["user_id"]
     order = [F.col("event_ts"), F.col("event_offset")]
     sliced = sequences.slice_by_range(events, keys, order)
-    with_prev = sequences.previous_value(sliced, keys, order, "event_ts", "_prev_ts")
-    starts = with_prev.withColumn("_new", F.when(
-        F.col("_prev_ts").isNull() |
-        (F.unix_micros("event_ts") - F.unix_micros("_prev_ts") > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0))
-    numbered = sequences.running_total(starts, keys, order, "_new", "_session", "_seq")
+    started = sequences.session_starts(sliced, keys, order, "event_ts", gap_seconds, "session_start")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    return (numbered.groupBy("user_id", "_session")
-            .agg(F.min("event_ts").alias("session_start"),
-                 (F.max("event_ts") + gap).alias("session_end"),
+    return (started.groupBy("user_id", "session_start")
+            .agg((F.max("event_ts") + gap).alias("session_end"),
                  F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("event_type") == "purchase").alias("purchases"))
-            .drop("_session"))
+                 F.count_if(F.col("event_type") == "purchase").alias("purchases")))
 
 
 def funnel(events: DataFrame) -> DataFrame:

@@ -85,3 +85,38 @@ def previous_value(sliced: DataFrame, keys: list[str], order: list[Column | str]
     joined = _join_on_keys(local, carry, keys)
     return (joined.withColumn(name, F.when(F.col("_lpos") == 1, F.col("_cprev")).otherwise(F.col("_lprev")))
             .drop("_lprev", "_lpos", "_cprev"))
+
+
+def session_starts(sliced: DataFrame, keys: list[str], order: list[Column | str], ts: str,
+                   gap_seconds: int, name: str = "session_start") -> DataFrame:
+    """Add the start time of each row's session: a session starts at a key's first row and
+    at every row more than ``gap_seconds`` after the previous row of the same key.
+
+    One local window gives each row the latest start within its slice; the per-slice summary
+    says whether a slice's first row starts a session (by the previous slice's last time) and
+    carries the latest start of earlier slices for rows whose session began before the slice.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    t = F.col(ts)
+    w = _local_window(keys, order)
+    local = (sliced
+             .withColumn("_lstart", F.when(F.unix_micros(t) - F.unix_micros(F.lag(ts).over(w)) > gap, t))
+             .withColumn("_lrun", F.max("_lstart").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_lfirst", F.min(ts).over(Window.partitionBy(SLICE, *keys))))
+    summary = local.groupBy(SLICE, *keys).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                              F.max("_lstart").alias("_last_local"))
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    prev_last = F.lag("_last").over(by_slice)
+    with_prev = summary.withColumn("_prev_last", prev_last)
+    first_starts = F.col("_prev_last").isNull() | (F.unix_micros("_first") - F.unix_micros("_prev_last") > gap)
+    slice_last_start = F.coalesce(F.col("_last_local"), F.when(first_starts, F.col("_first")))
+    carry = (with_prev.withColumn("_slice_last_start", slice_last_start)
+             .select(SLICE, *keys, "_prev_last",
+                     F.last("_slice_last_start", ignorenulls=True)
+                     .over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_start"))
+             .where(F.col("_prev_last").isNotNull()))
+    joined = _join_on_keys(local, carry, keys)
+    group_first_starts = F.col("_prev_last").isNull() | (
+        F.unix_micros("_lfirst") - F.unix_micros("_prev_last") > gap)
+    start = F.coalesce(F.col("_lrun"), F.when(group_first_starts, F.col("_lfirst")), F.col("_carry_start"))
+    return joined.withColumn(name, start).drop("_lstart", "_lrun", "_lfirst", "_prev_last", "_carry_start")

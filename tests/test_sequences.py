@@ -39,3 +39,23 @@ def test_global_rank_is_a_permutation_in_order(spark):
     ranked = global_rank(df, [F.desc("price"), F.asc("id")])
     want = df.select("id", F.row_number().over(Window.orderBy(F.desc("price"), F.asc("id"))).alias("rank"))
     assert {r.id: r.rank for r in ranked.collect()} == {r.id: r.rank for r in want.collect()}
+
+
+def test_session_starts_match_windows(spark):
+    import random
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        key = "hot" if i % 3 == 0 else f"k{rnd.randint(0, 40)}"
+        rows.append((key, rnd.randint(0, 200_000), i))
+    df = spark.createDataFrame(rows, "k string, s long, id int").withColumn("ts", F.timestamp_seconds("s"))
+    order = [F.col("ts"), F.col("id")]
+    sliced = sequences.slice_by_range(df, ["k"], order, slices=11)
+    assert sliced.where(F.col("k") == "hot").select(sequences.SLICE).distinct().count() > 3
+    got = {r.id: r.session_start for r in sequences.session_starts(sliced, ["k"], order, "ts", 1800).collect()}
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    flagged = df.withColumn("new", F.when(F.lag("ts").over(w).isNull() |
+                                          (F.col("s") - F.lag("s").over(w) > 1800), 1).otherwise(0))
+    numbered = flagged.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    want_rows = numbered.withColumn("start", F.min("ts").over(Window.partitionBy("k", "sid"))).collect()
+    assert got == {r.id: r.start for r in want_rows}
