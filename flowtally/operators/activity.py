@@ -75,3 +75,22 @@ def status_flaps(decoded: DataFrame) -> DataFrame:
                  F.max_by("status", "status_offset").alias("latest_status"),
                  F.max_by(F.when(run_start, F.col("broker_ts")),
                           F.when(run_start, F.col("status_offset"))).alias("since")))
+
+
+def uptime_share(decoded: DataFrame) -> DataFrame:
+    """Per device: observed time between its first and last valid message and the share of it
+    spent Online, each interval between consecutive messages counting for the earlier status."""
+    keys = ["device"]
+    order = [F.col("status_offset")]
+    valid = decoded.where("valid").select(F.col("device_name").alias("device"), "status",
+                                          "status_offset", "broker_ts")
+    sliced = sequences.slice_by_range(valid, keys, order)
+    with_prev = sequences.previous_values(sliced, keys, order, {"status": "_prev_status", "broker_ts": "_prev_ts"})
+    interval = (F.unix_micros("broker_ts") - F.unix_micros("_prev_ts")) / F.lit(1_000_000.0)
+    return (with_prev.groupBy("device")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.coalesce(F.sum(interval), F.lit(0.0)).alias("observed_seconds"),
+                 F.coalesce(F.sum(F.when(F.col("_prev_status") == "Online", interval)), F.lit(0.0))
+                 .alias("online_seconds"))
+            .withColumn("online_share", F.when(F.col("observed_seconds") > 0,
+                                               F.col("online_seconds") / F.col("observed_seconds"))))

@@ -73,18 +73,28 @@ def running_total(sliced: DataFrame, keys: list[str], order: list[Column | str],
 def previous_value(sliced: DataFrame, keys: list[str], order: list[Column | str], value: str,
                    name: str) -> DataFrame:
     """Add the ``value`` of the previous row of the same key (null for the key's first row)."""
+    return previous_values(sliced, keys, order, {value: name})
+
+
+def previous_values(sliced: DataFrame, keys: list[str], order: list[Column | str],
+                    columns: dict[str, str]) -> DataFrame:
+    """Add, for each ``{value: name}``, the value of the previous row of the same key."""
     w = _local_window(keys, order)
-    local = (sliced.withColumn("_lprev", F.lag(value).over(w))
-             .withColumn("_lpos", F.row_number().over(w)))
+    local = sliced.withColumn("_lpos", F.row_number().over(w))
+    for value, name in columns.items():
+        local = local.withColumn(f"_lprev_{name}", F.lag(value).over(w))
     order_struct = F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
-    summary = sliced.groupBy(SLICE, *keys).agg(F.max_by(F.col(value), order_struct).alias("_plast"))
+    last_row = F.max_by(F.struct(*[F.col(v).alias(n) for v, n in columns.items()]), order_struct)
+    summary = sliced.groupBy(SLICE, *keys).agg(last_row.alias("_plast"))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
     carry = (summary.select(SLICE, *keys, F.lag("_plast").over(by_slice).alias("_cprev"),
                             F.lag(SLICE).over(by_slice).alias("_earlier"))
              .where(F.col("_earlier").isNotNull()).drop("_earlier"))
     joined = _join_on_keys(local, carry, keys)
-    return (joined.withColumn(name, F.when(F.col("_lpos") == 1, F.col("_cprev")).otherwise(F.col("_lprev")))
-            .drop("_lprev", "_lpos", "_cprev"))
+    for name in columns.values():
+        joined = joined.withColumn(name, F.when(F.col("_lpos") == 1, F.col("_cprev")[name])
+                                   .otherwise(F.col(f"_lprev_{name}"))).drop(f"_lprev_{name}")
+    return joined.drop("_lpos", "_cprev")
 
 
 def session_starts(sliced: DataFrame, keys: list[str], order: list[Column | str], ts: str,

@@ -274,4 +274,21 @@ JOBS = ["json_decode", "header_lookup", "filter_error_logs", "service_error_rate
         "dense_window_counts", "json_field", "timestamp_text", "partition_routing",
         "user_session_windows", "user_event_funnel", "item_popularity_top",
         "daily_active_users_approx", "device_payload_decode", "device_status_flaps",
-        "monitor_message_union"]
+        "monitor_message_union", "device_uptime_share"]
+
+
+def device_uptime_share(spark, root):
+    """Per device: messages, observed seconds and the share of them spent Online."""
+    return activity.uptime_share(device_status(spark, root))
+
+
+DEVICE_UPTIME_SHARE_SQL = f"""WITH {_STATUS},
+v AS (SELECT device_name AS device, status, broker_ts,
+        lag(status) OVER w AS prev_status, lag(broker_ts) OVER w AS prev_ts
+      FROM status WHERE valid WINDOW w AS (PARTITION BY device_name ORDER BY status_offset)),
+i AS (SELECT *, (epoch_us(broker_ts) - epoch_us(prev_ts)) / 1000000.0 AS secs FROM v)
+SELECT device, count(*)::BIGINT AS messages, coalesce(sum(secs), 0.0)::DOUBLE AS observed_seconds,
+  coalesce(sum(secs) FILTER (WHERE prev_status = 'Online'), 0.0)::DOUBLE AS online_seconds,
+  CASE WHEN coalesce(sum(secs), 0) > 0
+       THEN coalesce(sum(secs) FILTER (WHERE prev_status = 'Online'), 0.0) / sum(secs) END AS online_share
+FROM i GROUP BY device"""
