@@ -77,24 +77,33 @@ def previous_value(sliced: DataFrame, keys: list[str], order: list[Column | str]
 
 
 def previous_values(sliced: DataFrame, keys: list[str], order: list[Column | str],
-                    columns: dict[str, str]) -> DataFrame:
-    """Add, for each ``{value: name}``, the value of the previous row of the same key."""
+                    columns: dict[str, str], back: int = 1) -> DataFrame:
+    """Add, for each ``{value: name}``, the value ``back`` rows earlier within the same key.
+
+    Rows near the start of a slice take it from the last ``back`` rows of the key in earlier
+    slices, gathered from the per-slice summary (at most ``back`` values per slice).
+    """
     w = _local_window(keys, order)
-    local = sliced.withColumn("_lpos", F.row_number().over(w))
+    local = (sliced.withColumn("_lpos", F.row_number().over(w))
+             .withColumn("_lcnt", F.count(F.lit(1)).over(Window.partitionBy(SLICE, *keys))))
     for value, name in columns.items():
-        local = local.withColumn(f"_lprev_{name}", F.lag(value).over(w))
-    order_struct = F.struct(*[o if isinstance(o, Column) else F.col(o) for o in order])
-    last_row = F.max_by(F.struct(*[F.col(v).alias(n) for v, n in columns.items()]), order_struct)
-    summary = sliced.groupBy(SLICE, *keys).agg(last_row.alias("_plast"))
+        local = local.withColumn(f"_lprev_{name}", F.lag(value, back).over(w))
+    entry = F.struct(F.col("_lpos"), *[F.col(v).alias(n) for v, n in columns.items()])
+    # Only the last ``back`` rows of each slice and key are collected: a bounded array.
+    tail = local.where(F.col("_lpos") > F.col("_lcnt") - back)
+    summary = tail.groupBy(SLICE, *keys).agg(F.sort_array(F.collect_list(entry)).alias("_ptail"))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    carry = (summary.select(SLICE, *keys, F.lag("_plast").over(by_slice).alias("_cprev"),
+    earlier = F.flatten(F.collect_list("_ptail").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
+    last_k = F.slice(earlier, F.greatest(F.lit(1), F.size(earlier) - back + 1), back)
+    carry = (summary.select(SLICE, *keys, last_k.alias("_ctail"),
                             F.lag(SLICE).over(by_slice).alias("_earlier"))
              .where(F.col("_earlier").isNotNull()).drop("_earlier"))
     joined = _join_on_keys(local, carry, keys)
     for name in columns.values():
-        joined = joined.withColumn(name, F.when(F.col("_lpos") == 1, F.col("_cprev")[name])
+        from_carry = F.try_element_at(F.col("_ctail"), F.col("_lpos") - F.lit(back + 1))[name]
+        joined = joined.withColumn(name, F.when(F.col("_lpos") <= back, from_carry)
                                    .otherwise(F.col(f"_lprev_{name}"))).drop(f"_lprev_{name}")
-    return joined.drop("_lpos", "_cprev")
+    return joined.drop("_lpos", "_lcnt", "_ctail")
 
 
 def session_starts(sliced: DataFrame, keys: list[str], order: list[Column | str], ts: str,

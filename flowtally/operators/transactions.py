@@ -320,3 +320,18 @@ def monthly_trend(periods: DataFrame) -> DataFrame:
             .withColumn("change_ratio", F.when(F.col("prev_amount_usd") != 0,
                                                F.col("change_usd").cast("double") /
                                                F.abs(F.col("prev_amount_usd")).cast("double"))))
+
+
+def velocity_flags(rows: DataFrame, swipes: int = 3, window_seconds: int = 600) -> DataFrame:
+    """Transactions that are at least the ``swipes``-th swipe of their card (user and card)
+    within ``window_seconds`` ending at them, a common sign of a stolen card being tested.
+
+    The swipe ``swipes - 1`` rows earlier comes from a skew-safe ordered scan, so a card with
+    a very large share of the rows is still spread over many tasks.
+    """
+    keys = ["user", "card"]
+    order = [F.col("swipe_ts"), F.col("ingest_offset")]
+    sliced = sequences.slice_by_range(rows, keys, order)
+    earlier = sequences.previous_values(sliced, keys, order, {"swipe_ts": "burst_start"}, back=swipes - 1)
+    within = F.unix_micros("swipe_ts") - F.unix_micros("burst_start") <= F.lit(window_seconds * 1_000_000)
+    return earlier.where(within).select("ingest_offset", "user", "card", "swipe_ts", "amount_usd", "burst_start")

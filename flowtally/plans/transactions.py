@@ -421,3 +421,17 @@ SELECT merchant_name, month_start, txn_count, amount_usd, prev_amount_usd,
   CASE WHEN prev_amount_usd <> 0 THEN CAST(amount_usd - prev_amount_usd AS DOUBLE) / abs(CAST(prev_amount_usd AS DOUBLE)) END
     AS change_ratio
 FROM l"""
+
+
+def card_velocity_flags(spark: SparkSession, root: str, swipes: int = 3, window_seconds: int = 600) -> DataFrame:
+    """Distinct transactions that are at least the third swipe of their card within ten minutes."""
+    rows = tx.enrich(raw_transactions(spark, root)).where(F.col("swipe_ts").isNotNull())
+    return tx.velocity_flags(tx.distinct_by_offset(rows, ["user", "card", "swipe_ts", "amount_usd"]),
+                             swipes, window_seconds)
+
+
+CARD_VELOCITY_FLAGS_SQL = f"""WITH {_DISTINCT_SRC}, {_ENRICH},
+l AS (SELECT ingest_offset, "user", card, swipe_ts, amount_usd,
+        lag(swipe_ts, 2) OVER (PARTITION BY "user", card ORDER BY swipe_ts, ingest_offset) AS burst_start
+      FROM enriched WHERE swipe_ts IS NOT NULL)
+SELECT * FROM l WHERE epoch_us(swipe_ts) - epoch_us(burst_start) <= 600000000"""

@@ -59,3 +59,26 @@ def test_session_starts_match_windows(spark):
     numbered = flagged.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     want_rows = numbered.withColumn("start", F.min("ts").over(Window.partitionBy("k", "sid"))).collect()
     assert got == {r.id: r.start for r in want_rows}
+
+
+def test_values_two_rows_back_match_windows(spark):
+    df = spark.createDataFrame(_rows(), "k string, t int, id int, v int, s string")
+    order = [F.col("t"), F.col("id")]
+    sliced = sequences.slice_by_range(df, ["k"], order, slices=13)
+    got = sequences.previous_values(sliced, ["k"], order, {"t": "t2", "s": "s2"}, back=2)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("id", F.lag("t", 2).over(w).alias("t2"), F.lag("s", 2).over(w).alias("s2"))
+    assert {r.id: (r.t2, r.s2) for r in got.select("id", "t2", "s2").collect()} == \
+        {r.id: (r.t2, r.s2) for r in want.collect()}
+
+
+def test_values_back_when_earlier_slices_hold_fewer_rows(spark):
+    # One key with a single row before each later slice boundary: few rows per slice.
+    rows = [("a", t, t, None, "x") for t in range(12)] + [("b", t, 100 + t, None, "y") for t in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, v int, s string")
+    order = [F.col("t"), F.col("id")]
+    sliced = sequences.slice_by_range(df, ["k"], order, slices=12)
+    got = sequences.previous_values(sliced, ["k"], order, {"t": "t3"}, back=3)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("id", F.lag("t", 3).over(w).alias("t3"))
+    assert {r.id: r.t3 for r in got.select("id", "t3").collect()} == {r.id: r.t3 for r in want.collect()}
