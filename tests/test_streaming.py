@@ -191,3 +191,10 @@ def test_ingest_to_parquet_and_export_from_it(spark, work):
                                       f"file://{endpoint}", f"{work}/ck-e", max_requests_per_second=1000))
     drops = [json.load(open(os.path.join(endpoint, f))) for f in os.listdir(endpoint)]
     assert sorted(o for d in drops for o in d["offsets"]) == [1, 2]
+
+
+def test_empty_or_missing_folder_is_an_error(spark, work):
+    os.makedirs(f"{work}/empty/_spark_metadata")
+    for folder in (f"{work}/empty", f"{work}/missing"):
+        with pytest.raises(FileNotFoundError):
+            read_csv_folder(spark, folder, tx.ENRICHED_SCHEMA)
