@@ -42,3 +42,18 @@ def test_declared_schemas_match_the_tables(spark):
     for name, schema in schemas.BY_TABLE.items():
         stored = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet").schema
         assert [(f.name, f.dataType) for f in stored.fields] == [(f.name, f.dataType) for f in schema.fields], name
+
+
+def test_publish_respects_the_rate_limit(spark, tmp_path):
+    import time
+
+    from flowtally.sinks import topics
+    messages = spark.range(0, 60, 1, 6).select(F.col("id").alias("source_offset"),
+                                                F.lit(None).cast("binary").alias("key"),
+                                                F.encode(F.col("id").cast("string"), "UTF-8").alias("value"))
+    start = time.monotonic()
+    topics.publish(messages, "paced", folder=str(tmp_path), max_per_second=20, tasks=2)
+    elapsed = time.monotonic() - start
+    assert topics.read_topic_folder(spark, str(tmp_path), "paced").count() == 60
+    # 60 messages at no more than 20 per second need at least two full one-second waits.
+    assert elapsed >= 2.0
