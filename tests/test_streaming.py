@@ -198,3 +198,15 @@ def test_empty_or_missing_folder_is_an_error(spark, work):
     for folder in (f"{work}/empty", f"{work}/missing"):
         with pytest.raises(FileNotFoundError):
             read_csv_folder(spark, folder, tx.ENRICHED_SCHEMA)
+
+
+def test_sender_paces_requests(spark, work):
+    import time
+
+    from flowtally.sinks import senders
+    bodies = spark.createDataFrame([(f"{i}-1", '{"rows": []}', [i]) for i in range(8)],
+                                   "batch_id string, body string, offsets array<bigint>")
+    start = time.monotonic()
+    senders.send_bodies(bodies, f"file://{work}/paced", max_requests_per_second=4, max_parallel=1)
+    assert time.monotonic() - start >= 1.75
+    assert len(os.listdir(f"{work}/paced")) == 8
