@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -157,14 +157,14 @@ def id_bytes(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, data])
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut record batches so that each holds a bounded amount of text, or one long text.
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one long text.
 
-    Yields each slice with its texts, where a null text is empty.
+    Yields each slice with its texts, the column ``text``, where a null text is empty.
     """
     for batch in batches:
-        column = pc.fill_null(batch.column(batch.schema.get_field_index(text)), "")
-        block = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        column = pc.fill_null(batch.column(batch.schema.get_field_index("text")), "")
+        block = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64)) // size
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(column)]
         for start, stop in zip(edges, edges[1:]):
             if stop > start:
