@@ -46,18 +46,20 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     hashes = F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW),
                          lambda i: F.xxhash64(*(F.get("_words", i + k) for k in range(WINDOW))))
+    # The measures come out of explode() so that a filter on them is applied to their values;
+    # moved below this point, it would compute every measure again for each mention.
     return (docs
             .withColumn("_words", F.array_remove(F.split(body, WHITE_SPACE), ""))
             .withColumn("_lines", F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
             .withColumn("_windows", F.when(F.size("_words") >= WINDOW, hashes).otherwise(F.array().cast("array<bigint>")))
-            .withColumn("measures", F.struct(
+            .withColumn("measures", F.explode(F.array(F.struct(
                 F.size("_words").cast("long").alias("n_words"),
                 F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
                 F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
                 F.size("_lines").cast("long").alias("n_lines"),
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                 F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), 0)
-                .otherwise(bind(repeated_starts(F.col("_windows")), covered_words)).cast("long").alias("n_repeat_words")))
+                .otherwise(bind(repeated_starts(F.col("_windows")), covered_words)).cast("long").alias("n_repeat_words")))))
             .drop("_lines", "_windows"))
 
 
