@@ -83,14 +83,15 @@ def style_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def cascade_order(measured: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Order rules by how many documents they reject per second, as timed on a sample.
+def cascade_order(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Order the style rules by how many documents they reject per second, as timed on a sample.
 
-    The sample is the first ``sample_rows`` documents found.  It only sets the order: every
-    order rejects the same documents.
+    About ``sample_rows`` documents are drawn from the whole table.  They only set the order:
+    every order rejects the same documents.
     """
-    sample = reliable_checkpoint(measured.limit(sample_rows))
-    worth = {}
+    share = min(1.0, sample_rows / max(1, docs.select(text).count()))
+    sample = reliable_checkpoint(text_measures(docs.select(text).sample(share, seed=1), text))
+    rules, worth = style_rules(text), {}
     for name, rejects in rules.items():
         check = sample.agg(F.count_if(rejects), F.count("*"))
         seconds = []
@@ -113,7 +114,7 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     measured = text_measures(docs, text)
     rules = style_rules(text)
     kept = F.when(base_failed(), False)
-    for name in cascade_order(measured, rules):
+    for name in cascade_order(docs, text):
         kept = kept.when(rules[name], False)
     return measured.withColumn("base_failed", base_failed()).withColumn("kept", kept.otherwise(True)).drop("_words")
 
