@@ -117,7 +117,8 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     removed = removed.groupBy("doc_id").agg(F.collect_set("place").alias("_removed"))
     lines = text_lines(F.col("text"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get("_lines", i))
-    joined = docs.join(stored(removed, "removed"), "doc_id", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
+    # Both sides grow with the corpus, so the join is planned as a shuffle at every size.
+    joined = docs.join(stored(removed, "removed").hint("merge"), "doc_id", "left").withColumn("_lines", F.when(F.col("_removed").isNotNull(), lines))
     cleaned = joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     return cleaned.withColumn("removed_lines", F.coalesce(F.size("_removed"), F.lit(0))).select(
         *(c for c in docs.columns if c != "removed_lines"), "removed_lines")

@@ -206,7 +206,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_colum
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, with its own columns."""
     extra = near_copy_groups(docs).where("not kept").select("doc_id")
-    return docs.join(stored(extra.distinct(), "extra"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(extra.distinct(), "extra").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
