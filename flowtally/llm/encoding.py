@@ -24,6 +24,7 @@ SPACED_PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 BARE_PIECES = re.compile(f"[^{SPACE}]+").findall
 
 MAX_KNOWN = 1_200_000  # distinct pieces remembered by a worker, about 240 MB
+LEARNT_AT_ONCE = 50_000  # the library's results take a kilobyte for each piece
 SLICE_BYTES = 12_000_000  # text encoded at once, so that long texts don't pile up
 
 
@@ -91,8 +92,9 @@ class PieceEncoder:
     def _learn(self) -> None:
         new, self._numbers.new = self._numbers.new, []
         if new:
-            ids, counts = self._encode(new)
-            self._ids = np.concatenate([self._ids, ids])
+            parts = [self._encode(new[i:i + LEARNT_AT_ONCE]) for i in range(0, len(new), LEARNT_AT_ONCE)]
+            counts = np.concatenate([counts for _, counts in parts])
+            self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
             self._chars = np.concatenate([self._chars, np.fromiter(map(len, new), np.int64, len(new))])
 
