@@ -46,7 +46,9 @@ def parse_json(payload: Column | str, schema: T.StructType) -> Column:
     kept as its JSON text.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(_c(payload), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(_c(payload), with_corrupt, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 # JSON white space around a value.
@@ -55,11 +57,12 @@ JSON_SPACE = " \t\n\r"
 
 def json_ok(parsed: Column, payload: Column | str | None = None) -> Column:
     """True when the payload parsed as a JSON object and, given the payload, nothing follows
-    the object's closing brace (text the JSON reader alone would ignore)."""
+    the object (text or further objects, which the JSON reader alone would ignore)."""
     ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
     if payload is not None:
         body = F.btrim(_c(payload), F.lit(JSON_SPACE))
-        ok = ok & body.startswith("{") & body.endswith("}")
+        single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+        ok = ok & body.startswith("{") & body.endswith("}") & F.coalesce(single, F.lit(False))
     return ok
 
 

@@ -19,7 +19,7 @@ RATE = "decimal(12,4)"
 FALLBACK_RATE = Decimal("26000")
 
 # A plain signed decimal number: optional sign, digits, optional fraction (or a bare fraction).
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_usd(amount: Column | str) -> Column:

@@ -44,7 +44,7 @@ def date_text(ts: Column | str) -> Column:
     return F.date_format(_c(ts), DATE_FORMAT)
 
 
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def hour_of_time(time: Column | str = "time") -> Column:

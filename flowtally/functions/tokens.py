@@ -18,7 +18,7 @@ WHITESPACE = r"\s+"
 # Separator: one space character.
 SPACE = " "
 
-ALL_DIGITS = r"^[0-9]+$"
+ALL_DIGITS = r"^[0-9]+\z"
 
 # Token patterns: the maximal runs between the separators above, so counting matches of a
 # token pattern counts the non-empty pieces of the matching split without building arrays.
@@ -60,8 +60,8 @@ def whitespace_tokens(text):
     return tokens(text, WHITESPACE)
 
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-FRACTION_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+FRACTION_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)\z"
 
 
 def lenient_int(token: Column | str) -> Column:
@@ -73,12 +73,12 @@ def lenient_int(token: Column | str) -> Column:
     """
     t = _c(token)
     whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 0)
-    whole = F.when(whole.rlike(r"[0-9]$"), whole).otherwise(F.concat(whole, F.lit("0")))
+    whole = F.when(whole.rlike(r"[0-9]\z"), whole).otherwise(F.concat(whole, F.lit("0")))
     return (F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
             .when(t.rlike(FRACTION_TEXT), whole.try_cast("int")))
 
 
-NUMBER_PIECE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PIECE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def number_list(line: Column | str) -> Column:

@@ -18,6 +18,10 @@ PRODUCT_SCHEMA = T.StructType([
 ])
 
 
+# A number in plain or scientific notation, with nothing but white space around it.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def over_threshold(products: DataFrame, threshold: int = 100) -> DataFrame:
     """Products priced strictly above ``threshold``, ranked by price (highest first), then id."""
     kept = products.where(F.col("price") > threshold)
@@ -85,7 +89,7 @@ def validated_aggregate(table: DataFrame, column: str) -> DataFrame:
         raise ValueError(f"unknown column: {column}")
     value = F.col(column)
     if isinstance(table.schema[column].dataType, T.StringType):
-        number = F.when(F.trim(value) != "", value.try_cast("double"))
+        number = F.when(value.rlike(NUMBER_TEXT), value.try_cast("double"))
     else:
         number = value.cast("double")
     invalid = number.isNull() | F.isnan(number) | (F.abs(number) == float("inf"))

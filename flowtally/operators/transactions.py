@@ -61,14 +61,16 @@ ENRICHED_SCHEMA = T.StructType([
 # ---------------------------------------------------------------- messages in and out
 
 def dedup_messages(raw: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Keep one row per ``ingest_offset``; replayed deliveries are exact copies.
+    """Keep one row per message, known by its partition and offset; replays are exact copies.
 
-    On a stream pass ``lateness``: the broker arrival time ``ingest_ts`` is identical in all
-    copies and grows with the offset, so a watermark on it bounds the de-duplication state.
+    On a stream, ``lateness`` is the longest time between the processing of a message and of
+    its replay: a copy that comes later is kept again.  The watermark that bounds the state is
+    on the processing time, so no message is dropped for arriving late or out of order.
     """
     if raw.isStreaming:
-        return (raw.withWatermark("ingest_ts", lateness or "1 hour")
-                .dropDuplicatesWithinWatermark(["ingest_offset"]))
+        return (raw.withColumn("_processed_at", F.current_timestamp())
+                .withWatermark("_processed_at", lateness or "1 hour")
+                .dropDuplicatesWithinWatermark(["ingest_partition", "ingest_offset"]).drop("_processed_at"))
     return raw.distinct()
 
 

@@ -162,8 +162,7 @@ def merchant_daily_report_stream(spark, root):
     work = work_dir(spark, "merchant-daily")
     report = UpsertTable(f"{work}/report", reports.REPORT_KEYS, compact_every=reports.COMPACT_EVERY)
     run_available(reports.start_merchant_daily(_stream(spark, root, "card_txns"), report, f"{work}/checkpoint"))
-    return report.read(spark).select("merchant_name", "swipe_date", "txn_count", "credit_count",
-                                     "debit_count", "amount_usd", "amount_vnd")
+    return reports.merchant_daily_totals(report.read(spark))
 
 
 MERCHANT_DAILY_REPORT_STREAM_SQL = MERCHANT_DAILY_REPORT_SQL

@@ -22,7 +22,7 @@ def kafka_stream_options(servers: str, topic: str, starting_offsets: str = "earl
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "includeHeaders": str(include_headers).lower(),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

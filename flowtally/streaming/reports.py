@@ -1,9 +1,9 @@
 """The merchant daily report maintained from the transaction stream.
 
 Rows are de-duplicated, enriched and cleaned as in the batch report, then aggregated per
-merchant and UTC swipe day in update mode.  The day is a one-day event-time window on the
-swipe time, so the watermark (newest swipe time minus the lateness limit) closes days and
-frees their state; rows up to the lateness limit behind still update their day.
+merchant, UTC swipe day and marked day in update mode.  The mark is the earlier of swipe time
+and arrival: a swipe dated ahead can't push the watermark past the rows still to come.  Rows
+up to the lateness limit behind still update their day; reading adds up the marked days.
 """
 
 from __future__ import annotations
@@ -17,26 +17,34 @@ from flowtally.operators import transactions as tx
 from flowtally.sinks.upsert import UpsertTable
 from flowtally.streaming.runner import start
 
-REPORT_KEYS = ["merchant_name", "swipe_date"]
+REPORT_KEYS = ["merchant_name", "swipe_date", "marked_day"]
+TOTALS = ["txn_count", "credit_count", "debit_count", "amount_usd", "amount_vnd"]
 LATENESS = "11 days"
 # Micro-batches between snapshots of the stored report.
 COMPACT_EVERY = 50
 
 
 def merchant_daily_stream(messages: DataFrame, rate=money.FALLBACK_RATE, lateness: str = LATENESS) -> DataFrame:
-    """One watermark, on the swipe time: it expires both the de-duplication state (replayed
-    copies are identical, so they share the swipe time) and the per-day aggregation state."""
-    rows = tx.clean(tx.enrich(messages, rate)).where(F.col("swipe_ts").isNotNull())
-    return (rows.withWatermark("swipe_ts", lateness)
-            .dropDuplicatesWithinWatermark(["ingest_offset"])
-            .groupBy("merchant_name", F.window("swipe_ts", "1 day").alias("w"))
+    """One watermark, on the earlier of swipe time and arrival: it expires both the de-duplication state (replayed
+    copies are identical, so they share the mark) and the per-day aggregation state."""
+    rows = tx.clean(tx.enrich(messages, rate, keep=["ingest_partition", "ingest_ts"]))
+    rows = rows.where(F.col("swipe_ts").isNotNull()).withColumn("mark", F.least("swipe_ts", "ingest_ts"))
+    return (rows.withWatermark("mark", lateness)
+            .dropDuplicatesWithinWatermark(["ingest_partition", "ingest_offset"])
+            .groupBy("merchant_name", F.to_date("swipe_ts").alias("swipe_date"), F.window("mark", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.count_if(F.col("transaction_type") == "Credit").alias("credit_count"),
                  F.count_if(F.col("transaction_type") == "Debit").alias("debit_count"),
                  F.sum("amount_usd").cast("decimal(38,2)").alias("amount_usd"),
                  F.sum("amount_vnd").cast("decimal(38,2)").alias("amount_vnd"))
-            .select("merchant_name", F.to_date(F.col("w.start")).alias("swipe_date"),
-                    "txn_count", "credit_count", "debit_count", "amount_usd", "amount_vnd"))
+            .select("merchant_name", "swipe_date", F.to_date(F.col("w.start")).alias("marked_day"), *TOTALS))
+
+
+def merchant_daily_totals(stored: DataFrame) -> DataFrame:
+    """The report as read from its table: one row per merchant and swipe day."""
+    kinds = dict(stored.dtypes)
+    return stored.groupBy("merchant_name", "swipe_date").agg(
+        *(F.sum(name).cast(kinds[name]).alias(name) for name in TOTALS))
 
 
 def start_merchant_daily(messages: DataFrame, report: UpsertTable, checkpoint: str,

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from flowtally.functions import messages as m
 from flowtally.operators import transactions as tx
 from flowtally.session import work_dir
@@ -128,7 +130,7 @@ def test_merchant_report_stream_equals_batch(spark, work):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/in")
         run_available(reports.start_merchant_daily(folder_stream(spark, f"{work}/in", schema), report, f"{work}/ck"))
     got = {(r.merchant_name, str(r.swipe_date)): (r.txn_count, r.credit_count, r.debit_count, r.amount_usd)
-           for r in report.read(spark).collect()}
+           for r in reports.merchant_daily_totals(report.read(spark)).collect()}
     everything = spark.read.parquet(f"{work}/in")
     batch = tx.merchant_daily(tx.clean(tx.enrich(tx.dedup_messages(everything))))
     want = {(r.merchant_name, str(r.swipe_date)): (r.txn_count, r.credit_count, r.debit_count, r.amount_usd)
@@ -137,6 +139,40 @@ def test_merchant_report_stream_equals_batch(spark, work):
     assert got[("m1", "2024-03-01")][0] == 2
 
 
+def test_ingest_keeps_every_message_in_any_order(spark, work, root):
+    table = spark.read.parquet(f"{root}/card_txns.parquet")
+    for piece in (2, 0, 3, 1):
+        part = table.where(F.pmod(F.floor(F.col("ingest_offset") / 300), F.lit(4)) == piece)
+        part.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        run_available(ingest.start_ingest(folder_stream(spark, f"{work}/in", table.schema), f"{work}/out", f"{work}/ck",
+                                          fmt="parquet"))
+    stored = spark.read.parquet(f"{work}/out")
+    assert stored.count() == stored.distinct().count() == table.distinct().count()
+
+
+def test_equal_offsets_of_two_partitions_are_two_messages(spark, work):
+    t0 = datetime(2024, 3, 1, 10, 0, tzinfo=UTC)
+    schema = spark.createDataFrame([], RAW_SCHEMA).schema
+    rows = spark.createDataFrame([txn(i, t0) for i in (1, 2)], schema)
+    rows = rows.union(rows.withColumn("ingest_partition", F.lit(9).cast(schema["ingest_partition"].dataType)))
+    rows.write.parquet(f"{work}/in")
+    assert tx.dedup_messages(spark.read.parquet(f"{work}/in")).count() == 4
+    run_available(ingest.start_ingest(folder_stream(spark, f"{work}/in", schema), f"{work}/out", f"{work}/ck", fmt="parquet"))
+    assert spark.read.parquet(f"{work}/out").count() == 4
+
+
+def test_merchant_report_in_pieces_equals_batch(spark, work, root):
+    table = spark.read.parquet(f"{root}/card_txns.parquet")
+    report = UpsertTable(f"{work}/report", reports.REPORT_KEYS)
+    for start in (0, 700, 1400):
+        part = table.where((F.col("ingest_offset") >= start) & (F.col("ingest_offset") < (start + 700 if start < 1400 else 10**9)))
+        part.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        run_available(reports.start_merchant_daily(folder_stream(spark, f"{work}/in", table.schema), report, f"{work}/ck"))
+    got = reports.merchant_daily_totals(report.read(spark))
+    want = tx.merchant_daily(tx.clean(tx.enrich(tx.dedup_messages(table)))).select(*got.columns)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 def test_export_failure_stops_and_retries(spark, work):
     t0 = datetime(2024, 3, 1, 10, 0, tzinfo=UTC)
     schema = spark.createDataFrame([], RAW_SCHEMA).schema
