@@ -50,6 +50,19 @@ def line_maxima(values: DataFrame, value: str = "value") -> DataFrame:
     return per_line.withColumn("overall_max", overall)
 
 
+def divisible_by(values: DataFrame, divisors: tuple[int, ...], value: str = "value") -> DataFrame:
+    """Rows whose value is a multiple of every divisor; 0 and negative multiples are kept.
+
+    The sum of the kept values (64-bit, null for none) is reported as the observed metric
+    ``total`` under the name ``divisible``, in the same pass that writes the rows.
+    """
+    if not divisors or 0 in divisors:
+        raise ValueError("give one or more divisors other than 0")
+    for divisor in divisors:
+        values = values.where(F.col(value).cast("bigint") % divisor == 0)
+    return values.observe("divisible", F.sum(F.col(value).cast("bigint")).alias("total"))
+
+
 def multiples_sum(values: DataFrame, divisor: int, value: str = "id") -> DataFrame:
     """Sum of the values divisible by ``divisor`` (64-bit), e.g. over ``spark.range``."""
     return values.where(F.col(value) % divisor == 0).agg(F.sum(value).alias("total"))

@@ -37,6 +37,15 @@ def number_token_parse(spark, root):
 NUMBER_TOKEN_PARSE_SQL = f"WITH {_TOKENS} SELECT line_id, position, token, value FROM tokens"
 
 
+def number_divisible_filter(spark, root, divisors: tuple[int, ...] = (3, 5)):
+    """Integer tokens divisible by every divisor; their sum is reported as an observed metric."""
+    return nb.divisible_by(number_token_parse(spark, root), divisors)
+
+
+NUMBER_DIVISIBLE_FILTER_SQL = f"""WITH {_TOKENS}
+SELECT line_id, position, token, value FROM tokens WHERE value % 3 = 0 AND value % 5 = 0"""
+
+
 def number_list_total(spark, root):
     """Total of each line read as a list of numbers split by single spaces or commas, or null if any piece is bad."""
     return nb.list_totals(number_lines(spark, root))
