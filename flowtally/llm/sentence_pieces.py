@@ -20,6 +20,7 @@ from flowtally.session import read_table
 UNIGRAM, BPE = 1, 2  # model types
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # piece types
 MARK = "▁"  # stands for a space
+SLICE_BYTES = 4_000_000  # the texts go on with their ids, so less is held at once
 BREAKS = re.compile(f"[^{MARK}]{MARK}|.\n|\n.", re.DOTALL)
 PIECES = re.compile(f"\n|[ {MARK}]*[^ \n{MARK}]+|[ {MARK}]+").findall
 
@@ -117,7 +118,7 @@ def encode_texts(docs: DataFrame, model: str, id_column: str = "doc_id", text: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, _ = load_pieces(model)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, SLICE_BYTES):
             spaced = pa.compute.if_else(pa.compute.equal(texts, ""), "",
                                         pa.compute.binary_join_element_wise(" ", texts, ""))
             ids, edges = encoder.encode(spaced)
