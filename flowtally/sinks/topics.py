@@ -17,28 +17,35 @@ from pyspark.sql import DataFrame
 from flowtally.sources.kafka import kafka_sink_options
 
 
-def _pace(per_task_per_second: int):
-    def pace(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        window_start = time.monotonic()
-        sent = 0
-        for part in parts:
-            for i in range(0, len(part), per_task_per_second):
-                if sent >= per_task_per_second:
-                    wait = window_start + 1.0 - time.monotonic()
-                    if wait > 0:
-                        time.sleep(wait)
-                    window_start, sent = time.monotonic(), 0
-                chunk = part.iloc[i:i + per_task_per_second]
-                sent += len(chunk)
-                yield chunk
-    return pace
+CHUNK_ROWS = 1000
+
+
+def pace(parts: Iterator[pd.DataFrame], per_second: int) -> Iterator[pd.DataFrame]:
+    """Release rows in equal chunks with equal gaps between them.
+
+    No span of one second, wherever it starts, sees more than ``per_second`` rows: time lost
+    to a slow source is not made up for.
+    """
+    chunks = -(-per_second // CHUNK_ROWS)
+    size, gap = per_second // chunks, 1.0 / chunks
+    released = float("-inf")
+    for part in parts:
+        for i in range(0, len(part), size):
+            wait = released + gap - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+            released = time.monotonic()
+            yield part.iloc[i:i + size]
 
 
 def paced(messages: DataFrame, max_per_second: int, tasks: int) -> DataFrame:
-    """At most ``tasks`` partitions, each letting through ``max_per_second // tasks`` rows per second."""
-    per_task = max(1, max_per_second // tasks)
-    narrowed = messages.coalesce(tasks)
-    return narrowed.mapInPandas(_pace(per_task), narrowed.schema)
+    """Deal the rows to at most ``tasks`` partitions, each with an equal share of the limit.
+
+    The rows are shuffled to these partitions, so that the work before stays as wide as it was.
+    """
+    tasks = min(tasks, max_per_second)
+    dealt = messages.repartition(tasks)
+    return dealt.mapInPandas(lambda parts: pace(parts, max_per_second // tasks), dealt.schema)
 
 
 def publish(messages: DataFrame, topic: str, servers: str | None = None, folder: str | None = None,

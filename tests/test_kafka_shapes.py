@@ -57,3 +57,27 @@ def test_publish_respects_the_rate_limit(spark, tmp_path):
     assert topics.read_topic_folder(spark, str(tmp_path), "paced").count() == 60
     # 60 messages at no more than 20 per second need at least two full one-second waits.
     assert elapsed >= 2.0
+
+
+def test_no_second_exceeds_the_limit():
+    import time
+
+    import pandas as pd
+
+    from flowtally.sinks.topics import pace
+
+    def slow_start():
+        yield pd.DataFrame({"n": range(700)})
+        time.sleep(0.9)
+        yield pd.DataFrame({"n": range(4000)})
+
+    sent = [(time.monotonic(), len(chunk)) for chunk in pace(slow_start(), 2500)]
+    assert sum(n for _, n in sent) == 4700
+    for start, _ in sent:
+        # The clock is read a moment after the release, hence the small allowance.
+        assert sum(n for at, n in sent if start <= at < start + 0.99) <= 2500
+
+
+def test_a_limit_below_the_task_count_holds(spark):
+    from flowtally.sinks.topics import paced
+    assert paced(spark.range(4), max_per_second=2, tasks=4).rdd.getNumPartitions() == 2
