@@ -41,7 +41,7 @@ SELECT ingest_offset, swipe_ts, "user", card, swipe_date, year, month, day, hour
 
 def _upsert_job(spark, aggregated, keys, purpose):
     work = work_dir(spark, purpose)
-    table = UpsertTable(f"{work}/table", keys)
+    table = UpsertTable(f"{work}/table", keys, compact_every=reports.COMPACT_EVERY)
     run_available(monitors.start_upsert(aggregated, table, f"{work}/checkpoint"))
     return table.read(spark)
 
@@ -102,9 +102,8 @@ UNION ALL SELECT window_start, 4, 'other: ' || other FROM counts"""
 
 def event_sliding_counts(spark, root):
     """Events, purchases and distinct users in five-minute windows sliding by one minute, to spot bursts."""
-    counts = monitors.sliding_counts(_stream(spark, root, "user_actions"))
-    return _upsert_job(spark, counts, ["window_start"], "sliding").select(
-        "window_start", "window_end", "events", "purchases", "users")
+    counts = monitors.sliding_user_counts(_stream(spark, root, "user_actions"))
+    return monitors.sliding_totals(_upsert_job(spark, counts, ["window_start", "user_id"], "sliding"))
 
 
 EVENT_SLIDING_COUNTS_SQL = f"""WITH {_EVENTS},
@@ -121,7 +120,7 @@ def latest_device_status(spark, root):
     stream = _stream(spark, root, "device_status")
     work = work_dir(spark, "device-status")
     rejects = monitors.start_append(monitors.rejected_status(stream), f"{work}/rejects", f"{work}/reject-checkpoint")
-    table = UpsertTable(f"{work}/table", ["device"])
+    table = UpsertTable(f"{work}/table", ["device"], compact_every=reports.COMPACT_EVERY)
     latest = monitors.start_upsert(monitors.latest_status(stream), table, f"{work}/checkpoint")
     run_available(rejects)
     run_available(latest)
@@ -137,8 +136,9 @@ def number_stream_running_sum(spark, root):
     """Running total of all integer tokens of a stream of text lines, emitted whole after each batch."""
     work = work_dir(spark, "running-sum")
     agg = monitors.running_sum(_stream(spark, root, "number_lines"))
-    run_available(monitors.start_complete_snapshot(agg, f"{work}/total", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/total").select("total_sum", "tokens")
+    total = UpsertTable(f"{work}/total", [], compact_every=reports.COMPACT_EVERY)
+    run_available(monitors.start_complete_snapshot(agg, total, f"{work}/checkpoint"))
+    return total.read(spark).select("total_sum", "tokens")
 
 
 NUMBER_STREAM_RUNNING_SUM_SQL = f"""WITH {_TOKENS}

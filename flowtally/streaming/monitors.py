@@ -39,21 +39,27 @@ def event_type_counts(events: DataFrame, window: str = "60 seconds", lateness: s
                     "click", "view", "purchase", "other"))
 
 
-def sliding_counts(events: DataFrame, window: str = "5 minutes", slide: str = "1 minute",
-                   lateness: str = LATENESS) -> DataFrame:
-    """Events, purchases and distinct users per sliding window.
+def sliding_user_counts(events: DataFrame, window: str = "5 minutes", slide: str = "1 minute",
+                        lateness: str = LATENESS) -> DataFrame:
+    """Events and purchases per sliding window and user; ``sliding_totals`` sums them up.
 
-    Distinct users are kept as a set per open window (streaming aggregation has no exact
-    distinct count); the set is bounded by the users active within one window.
+    Streaming aggregation has no exact distinct count.  A row for each user keeps the state of
+    a busy window in many small values, where a set of users would be a single large one.
     """
     decoded = msg.decode_events(events).where(F.col("event_ts").isNotNull())
     return (decoded.withWatermark("event_ts", lateness)
-            .groupBy(F.window("event_ts", window, slide).alias("w"))
+            .groupBy(F.window("event_ts", window, slide).alias("w"), "user_id")
             .agg(F.count(F.lit(1)).alias("events"),
-                 F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-                 F.collect_set("user_id").alias("_users"))
+                 F.count_if(F.col("event_type") == "purchase").alias("purchases"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "events", "purchases", F.size("_users").cast("bigint").alias("users")))
+                    "user_id", "events", "purchases"))
+
+
+def sliding_totals(user_counts: DataFrame) -> DataFrame:
+    """Events, purchases and distinct users per window from its users' counts."""
+    return (user_counts.groupBy("window_start", "window_end")
+            .agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"),
+                 F.count("user_id").alias("users")))
 
 
 def latest_status(status: DataFrame) -> DataFrame:
@@ -91,12 +97,13 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     return start(writer, checkpoint, available_now, processing_time)
 
 
-def start_complete_snapshot(aggregated: DataFrame, path: str, checkpoint: str,
+def start_complete_snapshot(aggregated: DataFrame, table: UpsertTable, checkpoint: str,
                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Complete mode: after each batch the whole (small) result replaces a stored snapshot."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    writer = aggregated.writeStream.outputMode("complete").foreachBatch(write)
+    """Complete mode: each batch stores the whole (small) result as a new version.
+
+    Readers keep the version before until the new one is written.
+    """
+    writer = aggregated.writeStream.outputMode("complete").foreachBatch(table.write_batch)
     return start(writer, checkpoint, available_now, processing_time)
 
 

@@ -104,8 +104,9 @@ def test_running_sum_after_each_batch(spark, work):
     for rows in ([(1, now, "1 2 x")], [(2, now, "3.7 -4 2147483648")]):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{work}/in")
         stream = folder_stream(spark, f"{work}/in", spark.createDataFrame([], schema).schema)
-        run_available(monitors.start_complete_snapshot(monitors.running_sum(stream), f"{work}/total", f"{work}/ck"))
-        totals.append(tuple(spark.read.parquet(f"{work}/total").first()))
+        total = UpsertTable(f"{work}/total", [])
+        run_available(monitors.start_complete_snapshot(monitors.running_sum(stream), total, f"{work}/ck"))
+        totals.append(tuple(total.read(spark).first()))
     assert totals == [(3, 2), (2, 4)]
 
 
