@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.operators import sequences
 from flowtally.operators.ordering import top_k
+from flowtally.session import reliable_checkpoint
 
 
 def sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -51,10 +52,11 @@ def popular_items(events: DataFrame, products: DataFrame, k: int = 10) -> DataFr
     purchases = events.where((F.col("event_type") == "purchase") & F.col("item_id").isNotNull())
     counts = purchases.groupBy("item_id").agg(F.count(F.lit(1)).alias("purchases"),
                                               F.count_distinct("user_id").alias("buyers"))
-    top = top_k(counts, k, [F.desc("purchases"), F.asc("item_id")])
-    # The top-k side has k rows, so the catalogue is joined to a tiny table.
-    names = products.select(F.col("product_id").alias("item_id"), "name", "category")
-    return (F.broadcast(top).join(names, "item_id", "left")
+    top = reliable_checkpoint(top_k(counts, k, [F.desc("purchases"), F.asc("item_id")]))
+    # The k items are broadcast to the catalogue, which is filtered where it is read.
+    names = (products.select(F.col("product_id").alias("item_id"), "name", "category")
+             .join(F.broadcast(top.select("item_id")), "item_id"))
+    return (top.join(names, "item_id", "left")
             .select("rank", "item_id", "purchases", "buyers", "name", "category"))
 
 

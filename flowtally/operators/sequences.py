@@ -93,7 +93,8 @@ def previous_values(sliced: DataFrame, keys: list[str], order: list[Column | str
     tail = local.where(F.col("_lpos") > F.col("_lcnt") - back)
     summary = tail.groupBy(SLICE, *keys).agg(F.sort_array(F.collect_list(entry)).alias("_ptail"))
     by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = F.flatten(F.collect_list("_ptail").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)))
+    # Every slice in the summary holds a row of the key, so ``back`` slices reach far enough.
+    earlier = F.flatten(F.collect_list("_ptail").over(by_slice.rowsBetween(-back, -1)))
     last_k = F.slice(earlier, F.greatest(F.lit(1), F.size(earlier) - back + 1), back)
     carry = (summary.select(SLICE, *keys, last_k.alias("_ctail"),
                             F.lag(SLICE).over(by_slice).alias("_earlier"))

@@ -278,18 +278,21 @@ def user_cards(raw: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("txns")))
 
 
-def spend_anomalies(rows: DataFrame, threshold: float = 3.0) -> DataFrame:
+def spend_anomalies(rows: DataFrame, threshold: float = 3.0, salts: int = 16) -> DataFrame:
     """Rows whose amount is more than ``threshold`` population deviations from the user's mean.
 
-    Per-user statistics come from a partial aggregation and are joined back on the user;
-    adaptive execution splits a hot user's join partition.
+    Per-user statistics come from a partial aggregation.  To join them back, each user's rows
+    are dealt over ``salts`` groups by their offset and the statistics repeated for each
+    group, so a very active user is spread over as many tasks.
     """
     priced = rows.where(F.col("amount_usd").isNotNull() & F.col("user").isNotNull())
     amount = F.col("amount_usd").cast("double")
     stats = priced.groupBy("user").agg(F.avg(amount).alias("user_mean"),
                                        F.stddev_pop(amount).alias("user_std"))
     z = F.when(F.col("user_std") != 0, (amount - F.col("user_mean")) / F.col("user_std"))
-    return (priced.join(stats, "user").withColumn("z", z)
+    salted = priced.withColumn("_salt", F.pmod(F.hash("ingest_offset"), F.lit(salts)))
+    per_salt = stats.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return (salted.join(per_salt, ["user", "_salt"]).withColumn("z", z)
             .where(F.abs(F.col("z")) > threshold)
             .select("ingest_offset", "user", "amount_usd", "user_mean", "user_std", "z"))
 

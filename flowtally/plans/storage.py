@@ -18,8 +18,11 @@ ROUNDTRIP_COLUMNS = ["ingest_offset", "swipe_ts", "swipe_date", "amount_usd", "t
 
 
 def write_by_date(df, path: str) -> None:
-    """Parquet laid out in one folder per swipe_date (null dates in the default partition)."""
-    df.repartition("swipe_date").write.mode("overwrite").partitionBy("swipe_date").parquet(path)
+    """Parquet laid out in one folder per swipe_date (null dates in the default partition).
+
+    Rows are gathered by date, and a date with many rows is split over several tasks and files.
+    """
+    df.hint("rebalance", "swipe_date").write.mode("overwrite").partitionBy("swipe_date").parquet(path)
 
 
 def read_by_date(spark, path: str, schema: T.StructType, date: str | None = None):

@@ -359,11 +359,15 @@ FROM enriched WHERE swipe_ts IS NOT NULL AND amount_usd IS NOT NULL
 WINDOW w AS (PARTITION BY "user", card ORDER BY swipe_ts, ingest_offset)"""
 
 
-def merchant_distinct_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per merchant: rows (repeats included) and an HLL++ estimate of distinct card holders."""
+def merchant_distinct_users_approx(spark: SparkSession, root: str, log_buckets: int = 14) -> DataFrame:
+    """Per merchant: rows (repeats included) and an estimate of distinct card holders.
+
+    The sketch of a merchant with few users stays small; a full one has ``2 ** log_buckets`` bytes.
+    """
     raw = raw_transactions(spark, root).where(F.col("merchant_name").isNotNull())
     return raw.groupBy("merchant_name").agg(F.count(F.lit(1)).alias("exact_txns"),
-                                            F.approx_count_distinct("user", rsd).alias("approx_users"))
+                                            F.hll_sketch_estimate(F.hll_sketch_agg("user", log_buckets))
+                                            .alias("approx_users"))
 
 
 def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -82,3 +82,12 @@ def test_values_back_when_earlier_slices_hold_fewer_rows(spark):
     w = Window.partitionBy("k").orderBy(*order)
     want = df.select("id", F.lag("t", 3).over(w).alias("t3"))
     assert {r.id: r.t3 for r in got.select("id", "t3").collect()} == {r.id: r.t3 for r in want.collect()}
+
+
+def test_values_some_rows_back_reach_over_slices(spark):
+    df = spark.createDataFrame(_rows(600), "k string, t int, id int, v int, s string")
+    order = [F.col("t"), F.col("id")]
+    sliced = sequences.slice_by_range(df, ["k"], order, slices=150)
+    got = sequences.previous_values(sliced, ["k"], order, {"id": "before"}, back=5)
+    want = df.select("id", F.lag("id", 5).over(Window.partitionBy("k").orderBy(*order)).alias("before"))
+    assert {tuple(r) for r in got.select("id", "before").collect()} == {tuple(r) for r in want.collect()}
