@@ -35,11 +35,16 @@ def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     sizes = np.bincount(bucket, minlength=1 << 20)
     floor = max(LEAST_COUNT, int(np.partition(sizes, -PAIRS_PER_PASS)[-PAIRS_PER_PASS]))
     places = np.flatnonzero((sizes >= floor)[bucket])
+    bucket = bucket[places]
     keys = left[places].astype(np.uint64) << np.uint64(32) | right[places]
-    pairs, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    frequent = counts >= floor
-    chosen = frequent[which]
-    return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[which[chosen]]
+    # Of the pairs that share a bucket, the one that comes last is taken: most likely the most frequent.
+    pairs = np.zeros(1 << 20, np.uint64)
+    pairs[bucket] = keys
+    taken = keys == pairs[bucket]
+    places, bucket = places[taken], bucket[taken]
+    frequent = np.bincount(bucket, minlength=1 << 20) >= floor
+    chosen = frequent[bucket]
+    return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[bucket[chosen]]
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
