@@ -76,8 +76,9 @@ class PieceEncoder:
     """Encodes texts as a concatenation of separately encoded, remembered pieces."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 split: Callable, exact_split: Callable[[str], list[str]]):
+                 split: Callable, exact_split: Callable[[str], list[str]], max_known: int = MAX_KNOWN):
         self._encode, self._split, self._exact_split = encode, split, exact_split
+        self._max_known = max_known
         self._forget()
 
     def _forget(self) -> None:
@@ -100,7 +101,7 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pieces in a row, and the offset of each text in them."""
-        if len(self._numbers) > MAX_KNOWN:
+        if len(self._numbers) > self._max_known:
             self._forget()
         cut, index, distinct, unsure = self._split(texts)
         numbers = self._number(distinct)[index]

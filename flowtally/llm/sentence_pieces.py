@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ UNIGRAM, BPE = 1, 2  # model types
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # piece types
 MARK = "▁"  # stands for a space
 SLICE_BYTES = 4_000_000  # the texts go on with their ids, so less is held at once
+MAX_KNOWN = 400_000  # distinct pieces remembered by a worker, which shares the machine with one that decodes
+ENCODED_AT_ONCE = 5_000
 BREAKS = re.compile(f"[^{MARK}]{MARK}|.\n|\n.", re.DOTALL)
 PIECES = re.compile(f"\n|[ {MARK}]*[^ \n{MARK}]+|[ {MARK}]+").findall
 
@@ -80,8 +83,8 @@ def check_parity(piece: str, ids: list[int], reference: SentencePieceProcessor)
 
 
 @functools.lru_cache(maxsize=2)
-def load_pieces(path: str) -> tuple[PieceEncoder, list[bytes]]:
-    """The encoder of a model, and the bytes that each id stands for.
+def load_pieces(path: str) -> PieceEncoder:
+    """The encoder of a model.
 
     Every distinct piece of text is also encoded by SentencePiece itself when it is first met.
     """
@@ -92,41 +95,60 @@ def load_pieces(path: str) -> tuple[PieceEncoder, list[bytes]]:
     tokenizer = build_tokenizer(model)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        for piece, ids in zip(pieces, encoded):
-            if piece[:1] == " " and len(piece) > 1:
-                check_parity(piece, ids, reference)
-        return (np.fromiter((i for ids in encoded for i in ids), np.uint32),
-                np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        found, counts = array("I"), array("q")
+        for start in range(0, len(pieces), ENCODED_AT_ONCE):
+            some = pieces[start:start + ENCODED_AT_ONCE]
+            for piece, encoded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = encoded.ids
+                if piece[:1] == " " and len(piece) > 1:
+                    check_parity(piece, ids, reference)
+                found.extend(ids)
+                counts.append(len(ids))
+        return np.array(found, np.uint32), np.array(counts, np.int64)
 
+    return PieceEncoder(encode, split_texts, PIECES, MAX_KNOWN)
+
+
+@functools.lru_cache(maxsize=2)
+def piece_bytes(path: str) -> list[bytes]:
+    """The bytes that each id of a model stands for."""
     stands_for = []
-    for piece in model.pieces:
+    for piece in read_model(path).pieces:
         if piece.type == BYTE:
             stands_for.append(bytes([int(piece.piece[3:5], 16)]))
         elif piece.type == CONTROL:
             stands_for.append(b"")
         else:
             stands_for.append(piece.piece.replace(MARK, " ").encode())
-    return PieceEncoder(encode, split_texts, PIECES), stands_for
+    return stands_for
+
+
+def decoded_texts(column: pa.Array, stands_for: list[bytes]) -> pa.Array:
+    """The texts that binary values of ids stand for, without the space that SentencePiece puts first."""
+    texts = (None if not ids.is_valid else b"".join(map(stands_for.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))[1:]
+             for ids in column)
+    return pa.array((None if t is None else t.decode(errors="replace") for t in texts), pa.string())
 
 
 def encode_texts(docs: DataFrame, model: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode texts; returns ``doc_id``, ``text`` and ``ids`` (little-endian unsigned 32-bit integers).
+    """Encode texts; returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and
+    ``round_trip``, whether decoding the ids gives the very same text.
 
-    Null and empty texts have no ids and come back empty.  Other columns are left out.
+    Null and empty texts have no ids.  Other columns are left out.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = load_pieces(model)
+        encoder, stands_for = load_pieces(model), piece_bytes(model)
         for part, texts in text_slices(batches, SLICE_BYTES):
             spaced = pa.compute.if_else(pa.compute.equal(texts, ""), "",
                                         pa.compute.binary_join_element_wise(" ", texts, ""))
-            ids, edges = encoder.encode(spaced)
-            yield pa.RecordBatch.from_arrays([part.column(0), texts, id_bytes(ids, edges)], names=["doc_id", "text", "ids"])
+            ids = id_bytes(*encoder.encode(spaced))
+            same = pa.compute.equal(texts, decoded_texts(ids, stands_for))
+            yield pa.RecordBatch.from_arrays([part.column(0), ids, same], names=["doc_id", "ids", "round_trip"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        encode, f"doc_id {kind}, text string, ids binary")
+        encode, f"doc_id {kind}, ids binary, round_trip boolean")
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
@@ -134,17 +156,13 @@ def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        _, stands_for = load_pieces(model)
-        texts = [None if ids is None else b"".join(map(stands_for.__getitem__, np.frombuffer(ids, "<u4").tolist()))[1:]
-                 for ids in column.to_pylist()]
-        return pa.array([None if t is None else t.decode(errors="replace") for t in texts], pa.string())
+        return decoded_texts(column, piece_bytes(model))
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again: its token count, a checksum and whether it came back."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(read_table(spark, sf_dir, "documents"), model), model)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.crc32("ids").alias("ids_crc32"), (F.col("text") == F.col("decoded")).alias("round_trip"))
+    encoded = encode_texts(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.crc32("ids").alias("ids_crc32"), "round_trip")

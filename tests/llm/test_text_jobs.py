@@ -86,6 +86,7 @@ def test_sentence_pieces_equal_the_library(spark):
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == reference.encode(text)
         assert row.decoded == text.replace("▁", " ")
+        assert row.round_trip == ("▁" not in text)
 
 
 def test_quality_measures_and_verdict(spark):
