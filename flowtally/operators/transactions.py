@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowtally.functions import money, timefields
+from flowtally.functions.messages import json_ok, parse_json
 from flowtally.operators import sequences
 
 # The producer's fifteen CSV fields, in its order, with our column names.
@@ -98,10 +99,17 @@ def encode_messages(raw: DataFrame) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Decode JSON message values with the fifteen-field text schema into our column names."""
-    parsed = F.from_json(F.col(value).cast("string"), WIRE_SCHEMA)
+    """Decode JSON message values with the fifteen-field text schema into our column names.
+
+    A value that is not exactly one JSON object has null fields and its text in
+    ``corrupt_record``, which is null for all other messages.
+    """
     keep = [c for c in messages.columns if c != value and c != "key"]
-    return messages.select(*keep, *[parsed[wire].alias(name) for wire, name in WIRE_FIELDS])
+    text = F.col(value).cast("string")
+    parsed = messages.select(*keep, text.alias("_text"), parse_json(text, WIRE_SCHEMA).alias("_parsed"))
+    valid = json_ok(F.col("_parsed"), "_text")
+    return parsed.select(*keep, *[F.when(valid, F.col("_parsed")[wire]).alias(name) for wire, name in WIRE_FIELDS],
+                         F.when(~valid, F.col("_text")).alias("corrupt_record"))
 
 
 # ---------------------------------------------------------------- enrichment

@@ -38,12 +38,14 @@ def kafka_sink_options(servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 
-def transactions_from_envelopes(envelopes: DataFrame) -> DataFrame:
+def transactions_from_envelopes(envelopes: DataFrame, keep_corrupt: bool = False) -> DataFrame:
     """Transaction messages (keyless UTF-8 JSON with the producer's fifteen fields) in the
-    stored table's shape: offset, partition and broker time, then the fifteen text fields."""
+    stored table's shape: offset, partition and broker time, then the fifteen text fields.
+
+    With ``keep_corrupt``, the text of a malformed message follows in ``corrupt_record``."""
     shaped = envelopes.select(F.col("offset").alias("ingest_offset"), F.col("partition").alias("ingest_partition"),
                               F.col("timestamp").alias("ingest_ts"), "value")
-    return tx.decode_messages(shaped).select(*tx.RAW_COLUMNS)
+    return tx.decode_messages(shaped).select(*tx.RAW_COLUMNS, *["corrupt_record"] * keep_corrupt)
 
 
 def logs_from_envelopes(envelopes: DataFrame) -> DataFrame:

@@ -1,10 +1,17 @@
 """Broker envelopes are turned into the stored tables' shapes (no broker is started)."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from flowtally.operators import rates
 from flowtally.operators import transactions as tx
 from flowtally.plans import transactions
+from flowtally.session import work_dir
 from flowtally.sources import kafka
+from flowtally.sources.streams import folder_stream
+from flowtally.streaming import ingest
+from flowtally.streaming.runner import run_available
 from tests.conftest import data_root
 
 
@@ -21,6 +28,26 @@ def test_transaction_envelopes_round_trip(spark):
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
 
 
+def test_topic_ingest_uses_the_current_rate_and_keeps_malformed_messages(spark):
+    work = work_dir(spark, "topic-test")
+    # Messages and pages made up for the test; three of the messages are deliberately malformed.
+    good = '{"User":"7","Year":"2024","Month":"3","Day":"1","Time":"10:00","Amount":"$2.00"}'
+    bad = ['{"User": "7"', good + good, "{'User': '7'}"]
+    rows = [(None, v.encode(), "t", 0, i, datetime(2024, 3, 1, 10)) for i, v in enumerate([good, *bad])]
+    envelopes = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    envelopes.write.parquet(f"{work}/topic")
+    page = '<input id="target-input" value="{}">'
+    pages = spark.createDataFrame([(i, datetime(2024, 3, i), "USD", page.format(v)) for i, v in [(1, "24000000"), (2, "25000000")]],
+                                  "page_id long, fetched_at timestamp, currency string, html string")
+    rate = rates.current_rate(rates.extract_rates(pages)).first()
+    assert rate.from_page == 2 and rate.rate != 26000
+    run_available(ingest.start_topic_ingest(folder_stream(spark, f"{work}/topic", envelopes.schema), pages,
+                                            f"{work}/out", f"{work}/checkpoint"))
+    first, *others = spark.read.parquet(f"{work}/out").orderBy("ingest_offset").collect()
+    assert first.corrupt_record is None and first.amount_usd == 2 and float(first.amount_vnd) == 2 * rate.rate
+    assert [r.corrupt_record for r in others] == bad and all(r.user is None for r in others)
+
+
 def test_log_envelopes_keep_headers(spark):
     logs = spark.read.parquet(f"{data_root('sf0.001')}/app_logs.parquet")
     envelopes = logs.select(F.encode("service", "UTF-8").alias("key"), F.encode("payload", "UTF-8").alias("value"),
