@@ -22,7 +22,7 @@ UNIGRAM, BPE = 1, 2  # model types
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # piece types
 MARK = "▁"  # stands for a space
 SLICE_BYTES = 4_000_000  # the texts go on with their ids, so less is held at once
-MAX_KNOWN = 400_000  # distinct pieces remembered by a worker, which shares the machine with one that decodes
+MAX_KNOWN = 400_000  # distinct pieces remembered by a worker
 ENCODED_AT_ONCE = 5_000
 BREAKS = re.compile(f"[^{MARK}]{MARK}|.\n|\n.", re.DOTALL)
 PIECES = re.compile(f"\n|[ {MARK}]*[^ \n{MARK}]+|[ {MARK}]+").findall
