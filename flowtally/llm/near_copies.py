@@ -23,6 +23,7 @@ ORDER_VALUES = 12  # hash values in a sort key
 SHARED_VALUES = 5  # first values that two candidates have in common at least
 SLICE_BYTES = 1_000_000
 BROADCAST_ROWS = 1_000_000  # ids sent to all executors at most, some 20 MB; beyond it they are shuffled
+COUNTERS = 1 << 20  # shingles are counted by so many values of their hash
 SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, shingles binary"
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, TREES * STEP, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -121,11 +122,12 @@ def forest_neighbours(signatures: DataFrame) -> DataFrame:
         crowded = np.bincount(run, minlength=1)[run] if len(run) else np.zeros(0, np.int64)
         ids = table.column(2).to_numpy(zero_copy_only=False)
         near = pa.array(np.roll(ids, 1), pa.int64(), mask=new)
-        keep = pa.array(crowded > 1)
+        keep = crowded > 1
+        keep[:1] = keep[-1:] = True  # the branch may go on in the part before or after
         out = pa.RecordBatch.from_arrays(
             [pa.array(ids), table.column(0), pc.binary_slice(table.column(1), 0, width),
              pa.array(crowded, pa.int64()), near], names=["doc_id", "tree", "branch", "crowded", "near"])
-        yield out.filter(keep)
+        yield out.filter(pa.array(keep))
 
     # Each tree's order starts further on in the signature, and goes round at its end.
     ring = F.concat("signature", "signature")
@@ -136,14 +138,13 @@ def forest_neighbours(signatures: DataFrame) -> DataFrame:
     return order.mapInArrow(scan, "doc_id long, tree int, branch binary, crowded long, near long")
 
 
-def candidate_pairs(signatures: DataFrame) -> DataFrame:
-    """Pairs worth comparing: with the neighbour in each order, and with each branch's centre.
+def candidate_pairs(near: DataFrame) -> DataFrame:
+    """Pairs worth comparing first: with the neighbour in each order, and with each branch's centre.
 
     Copies of one original are often more like it than like each other.  The original shares
     branches with most of them, so the centre of a branch is the document whose branches are
     the most crowded.  Comparing all others with it links a group without looking at all pairs.
     """
-    near = stored(forest_neighbours(signatures), "neighbours")
     weights = near.groupBy("doc_id").agg(F.sum("crowded").alias("weight"))
     weighted = near.select("doc_id", "tree", "branch").join(stored(weights, "weights"), "doc_id")
     centres = weighted.groupBy("tree", "branch").agg(F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre"))
@@ -152,6 +153,66 @@ def candidate_pairs(signatures: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def unsettled_documents(near: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents, with their ``component``, in branches that the first links leave in several parts.
+
+    A branch of two needs no second look, since its only pair has been compared.
+    """
+    places = near.select("doc_id", "tree", "branch").join(components, "doc_id", "left")
+    places = stored(places.withColumn("component", F.coalesce("component", "doc_id")), "places")
+    parts = places.groupBy("tree", "branch").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    parts = stored(parts.where("n > 2 and low != high").select("tree", "branch"), "parts")
+    return stored(places.join(parts, ["tree", "branch"]).select("doc_id", "component").distinct(), "unsettled")
+
+
+def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents from different components that may reach ``percent``.
+
+    Every set is put in the same order, rare shingles first.  If the first shingle that two
+    sets share comes late in one of them, too little is left for a link.  So only the first
+    shingles of each set are looked up, each for partners up to the size that it allows.  Text
+    that many documents share comes last and brings none of them together, unless it makes up
+    enough of both.  The counts only set the order; any order finds all links.
+    """
+
+    def counters(shingles: np.ndarray) -> np.ndarray:
+        return (shingles % COUNTERS).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0):
+                np.add.at(total, counters(np.frombuffer(shingles.as_buffer(), "<u4")), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
+
+    table = sets.select("shingles").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[table["counter"].to_numpy(int)] = table["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, component, shingles in zip(*batch.columns):
+                shingles = np.frombuffer(shingles.as_buffer(), "<u4")
+                often, size = shared.value[counters(shingles)], len(shingles)
+                order = np.argsort(often, kind="stable")
+                # With k shingles left to share, a partner of m has (100 + percent) * k >= percent * (size + m).
+                largest = ((100 + percent) * (size - np.arange(size)) - percent * size) // percent
+                useful = (100 * largest >= percent * size) & (often[order] > 1)
+                order, largest = order[useful], largest[useful]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[order].astype(np.int64)), pa.array(np.full(len(order), doc_id.as_py())),
+                     pa.array(np.full(len(order), component.as_py())), pa.array(np.full(len(order), size)), pa.array(largest)],
+                    names=["shingle", "doc_id", "component", "size", "largest"])
+
+    places = stored(sets.select("doc_id", "component", "shingles").mapInArrow(
+        first_shingles, "shingle long, doc_id long, component long, size long, largest long"), "first-shingles")
+    left, right = places.alias("l"), places.alias("r")
+    fits = "l.shingle = r.shingle and l.doc_id < r.doc_id and l.component != r.component and l.size <= r.largest and r.size <= l.largest"
+    return left.join(right, F.expr(fits)).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+
+
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets have at least ``percent`` of their union in common."""
 
@@ -193,9 +254,15 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_colum
     groups = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     groups = stored(groups, "groups")
     first = sketches.join(groups.select("digest", "doc_id"), ["digest", "doc_id"], "left_semi")
-    pairs = stored(candidate_pairs(first.select("doc_id", "signature")), "pairs")
-    links = confirmed_links(pairs, sketches.select("doc_id", "shingles"), percent)
-    components = connected_components(links).withColumnRenamed("node", "doc_id")
+    near = stored(forest_neighbours(first.select("doc_id", "signature")), "neighbours")
+    sets = sketches.select("doc_id", "shingles")
+    links = stored(confirmed_links(stored(candidate_pairs(near), "pairs"), sets, percent), "links")
+    components = stored(connected_components(links).withColumnRenamed("node", "doc_id"), "components")
+    unsettled = unsettled_documents(near, components)
+    if not unsettled.isEmpty():
+        more = stored(rare_shingle_pairs(stored(sets.join(unsettled, "doc_id"), "unsettled-sets"), percent), "more-pairs")
+        links = links.union(confirmed_links(more, sets, percent))
+        components = connected_components(links).withColumnRenamed("node", "doc_id")
     labels = (groups.join(components, "doc_id", "left").where("n > 1 or component is not null")
               .select("digest", F.coalesce("component", "doc_id").alias("component")))
     labelled = sketches.select("doc_id", "n_shingles", "digest").join(stored(labels, "labels"), "digest", "left")

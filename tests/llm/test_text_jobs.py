@@ -144,6 +144,19 @@ def test_near_copies_equal_brute_force(spark):
     assert [r.n_shingles for r in rows] == [len(s) for s in sets]
 
 
+def test_near_copies_are_found_among_texts_from_one_template(spark):
+    template, texts = prose(1000, 20).split(), []
+    for pair in range(400):  # any two texts share 79% of their shingles, the two of a pair 87%
+        own = [f"p{pair}w{i}" for i in range(133)]
+        for copy in "ab":
+            texts.append(" ".join(template + own[:54] + [f"{w}{copy}" for w in own[54:]]))
+    sets = [shingles(t, 3) for t in texts[:3]]
+    alike = [100 * len(sets[0] & s) / len(sets[0] | s) for s in sets[1:]]
+    assert alike[0] > 85 > 80 > alike[1]
+    rows = near_copies.near_copy_groups(documents(spark, texts), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(5, 5)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
