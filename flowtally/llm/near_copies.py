@@ -63,10 +63,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def sketch(docs: DataFrame, size: int) -> DataFrame:
-    """Per document the number of its shingles, a digest of the set, its MinHash values and the set.
-
-    The stored set keeps 32 bits of each hash, enough to compare two documents.
-    """
+    """Per document the number of its shingles, a digest of the set, its MinHash values and the set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, SLICE_BYTES):
@@ -83,7 +80,7 @@ def sketch(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array([s.tobytes() for s in signatures], pa.binary()),
-                 pa.array([np.sort((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets], pa.binary())],
+                 pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary())],
                 names=["doc_id", "n_shingles", "digest", "signature", "shingles"])
 
     return docs.mapInArrow(build, SKETCH)
@@ -182,7 +179,7 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for shingles in batch.column(0):
-                np.add.at(total, counters(np.frombuffer(shingles.as_buffer(), "<u4")), 1)
+                np.add.at(total, counters(np.frombuffer(shingles.as_buffer(), "<u8")), 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["counter", "n"])
 
@@ -194,7 +191,7 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, component, shingles in zip(*batch.columns):
-                shingles = np.frombuffer(shingles.as_buffer(), "<u4")
+                shingles = np.frombuffer(shingles.as_buffer(), "<u8")
                 often, size = shared.value[counters(shingles)], len(shingles)
                 order = np.argsort(often, kind="stable")
                 # With k shingles left to share, a partner of m has (100 + percent) * k >= percent * (size + m).
@@ -220,7 +217,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
         for a, b in zip(left, right):
-            a, b = np.frombuffer(a.as_buffer(), "<u4"), np.frombuffer(b.as_buffer(), "<u4")
+            a, b = np.frombuffer(a.as_buffer(), "<u8"), np.frombuffer(b.as_buffer(), "<u8")
             both = np.concatenate([a, b])
             both.sort(kind="stable")
             shared = int((both[1:] == both[:-1]).sum())

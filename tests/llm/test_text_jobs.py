@@ -157,6 +157,15 @@ def test_near_copies_are_found_among_texts_from_one_template(spark):
     assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_long_texts_just_below_the_limit_are_not_linked(spark):
+    words = [f"w{i}" for i in range(266_667)]
+    for shared, linked in [(133_333, 0), (133_334, 1)]:  # of 200,000 words each; the limit is two thirds of them
+        texts = [" ".join(words[:200_000]), " ".join(words[200_000 - shared:400_000 - shared])]
+        sets = near_copies.sketch(documents(spark, texts), 1).select("doc_id", "shingles")
+        pair = spark.createDataFrame([(0, 1)], "a long, b long")
+        assert near_copies.confirmed_links(pair, sets, 50).count() == linked
+
+
 def test_components_of_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30] + [(5, 5)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
