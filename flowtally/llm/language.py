@@ -123,8 +123,13 @@ def held_out() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised, by a model learned from their own labels."""
+    """The documents whose language is recognised, by a model learned from their own labels.
+
+    Without labels to learn from, no language can be told apart, and all texts with a letter stay.
+    """
     model = train(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.withColumn("_language", language_of(spark, model))
     return judged.where((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= least_score)).select(*docs.columns)
 

@@ -109,6 +109,11 @@ def test_languages_are_told_apart(spark, root):
     assert {r.found.lang for r in odd.collect()} == {"und"}
 
 
+def test_texts_without_labels_are_kept(spark):
+    docs = documents(spark, ["some words", "中文", None, "", "12 34 !?"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_known_languages(spark, docs).collect()} == {0, 1}
+
+
 def test_later_passages_are_removed(spark):
     passage, short = prose(30, 6) + "\n\n" + prose(30, 7), "All rights reserved."
     texts = [f"{short}\n{passage}\nend", f"start\n{passage}\n{short}", None, "", passage + "\n" + passage, short]
