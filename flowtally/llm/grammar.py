@@ -25,7 +25,7 @@ SHARDS = ("part int, shard int, n_ids long, doc_ids binary, doc_ends binary, fir
           "rules binary, lengths binary, symbols binary")
 PAIRS_PER_PASS = 4096
 LEAST_COUNT = 8  # a rule takes three values, so rarer pairs save next to nothing
-LEAST_GAIN = 0.05
+LEAST_USES = 4  # a rule used less often, since its pairs overlap others, takes more than it saves
 
 
 def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,22 +47,47 @@ def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[bucket[chosen]]
 
 
+def remaining_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``frequent_pairs``, but exactly the pairs that occur ``LEAST_COUNT`` times or more."""
+    left, right = symbols[:-1], symbols[1:]
+    bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(10)
+    places = np.flatnonzero((np.bincount(bucket, minlength=1 << 22) >= LEAST_COUNT)[bucket])
+    # In a run of one symbol, only every other pair can be replaced.
+    same = np.flatnonzero(left[places] == right[places])
+    runs = np.cumsum((np.diff(places[same], prepend=-2) != 1))
+    starts = np.flatnonzero(np.diff(runs, prepend=0))
+    odd = (np.arange(len(same)) - starts[runs - 1]) % 2 == 1
+    places = np.delete(places, same[odd])
+    keys = left[places].astype(np.uint64) << np.uint64(32) | right[places]
+    pairs, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    frequent = counts >= LEAST_COUNT
+    chosen = frequent[which]
+    return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[which[chosen]]
+
+
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs by nonterminals, again and again while that shortens the sequence.
+    """Replace frequent pairs by nonterminals, until no pair occurs ``LEAST_COUNT`` times.
 
     Each pass replaces the most frequent pairs together; where two occurrences overlap, the
-    left one is taken.  Returns the symbols, the rules (two symbols each) and their lengths in ids.
+    left one is taken, and pairs that are left with few occurrences wait for a later pass.  Returns the symbols, the rules (two symbols each) and their lengths in ids.
     """
     symbols = ids.astype(np.uint32)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
+    find = frequent_pairs
     while len(symbols) > 1:
-        pairs, places, which = frequent_pairs(symbols)
+        pairs, places, which = find(symbols)
         if not len(places):
-            break
+            if find is remaining_pairs:
+                break
+            find = remaining_pairs
+            continue
         index = np.arange(len(places))
         run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, index, 0))
         free = (index - run_starts) % 2 == 0
         places, which = places[free], which[free]
+        uses = np.bincount(which, minlength=len(pairs))
+        worth = uses >= min(LEAST_USES, uses.max())
+        pairs, places, which = pairs[worth], places[worth[which]], (np.cumsum(worth) - 1)[which[worth[which]]]
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         symbols[places] = first_rule + len(rules) + which
         rules = np.concatenate([rules, new])
@@ -70,10 +95,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         older = new >= first_rule
         known[older] = lengths[new[older] - first_rule]
         lengths = np.concatenate([lengths, known.sum(axis=1)])
-        gain = len(places) / len(symbols)
         symbols = np.delete(symbols, places + 1)
-        if gain < LEAST_GAIN:
-            break
     return symbols, rules, lengths
 
 

@@ -78,6 +78,15 @@ def test_grammar_reads_any_stretch():
         assert grammar.expand(symbols, rules, lengths, 10, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    noise = np.random.default_rng(2).integers(100, 50_000, (20, 3000), np.uint32)
+    ids = np.concatenate([np.tile(np.arange(64, dtype=np.uint32), (20, 1)), noise], axis=1).ravel()
+    symbols, rules, lengths = grammar.compress(ids, 50_000)
+    assert (grammar.expand(symbols, rules, lengths, 50_000) == ids).all()
+    pairs, counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
+    assert counts[pairs[0] != pairs[1]].max() < grammar.LEAST_COUNT
+
+
 def test_sentence_pieces_equal_the_library(spark):
     texts = [None, *ODD]
     reference = SentencePieceProcessor(model_file=PIECES)
