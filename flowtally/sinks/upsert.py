@@ -36,6 +36,18 @@ def _child_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(ids)
 
 
+def fold_versions(versions: DataFrame, keys: list[str], version: str = VERSION) -> DataFrame:
+    """The newest version of every key, in how many versions the key occurs, and the newest one's number.
+
+    The last two columns are ``versions`` and ``last_version``.  Null is a key of its own, and the
+    order in which versions are read doesn't matter.
+    """
+    values = [c for c in versions.columns if c not in keys and c != version]
+    folded = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(version)).alias("_v"),
+                                         F.count(F.lit(1)).alias("versions"), F.max(version).alias("last_version"))
+    return folded.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "versions", "last_version")
+
+
 class UpsertTable:
     def __init__(self, path: str, keys: list[str], compact_every: int | None = None):
         self.path = path.rstrip("/")
@@ -57,13 +69,11 @@ class UpsertTable:
             self.compact(batch.sparkSession)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [c for c in rows.columns if c not in self.keys and c != VERSION]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(VERSION)).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return fold_versions(rows, self.keys).drop("versions", "last_version")
 
-    def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """Newest version of every key."""
-        snaps = _child_ids(spark, self.snapshots_path, "upto")
+    def read(self, spark: SparkSession, schema: T.StructType | None = None, below: int | None = None) -> DataFrame:
+        """Newest version of every key, starting from the newest snapshot (below number ``below``)."""
+        snaps = [n for n in _child_ids(spark, self.snapshots_path, "upto") if below is None or n < below]
         batches = _child_ids(spark, self.versions_path, VERSION)
         base_id = snaps[-1] if snaps else -1
         newer = [b for b in batches if b > base_id]
@@ -83,12 +93,35 @@ class UpsertTable:
             rows = rows.unionByName(p)
         return self._latest(rows)
 
-    def compact(self, spark: SparkSession) -> int | None:
-        """Write the current content as a snapshot of everything up to the newest batch."""
+    def version(self, spark: SparkSession, below: int) -> DataFrame | None:
+        """What the newest micro-batch below number ``below`` stored."""
+        earlier = [b for b in _child_ids(spark, self.versions_path, VERSION) if b < below]
+        return spark.read.parquet(f"{self.versions_path}/{VERSION}={earlier[-1]}") if earlier else None
+
+    def compact(self, spark: SparkSession, extra: DataFrame | None = None) -> int | None:
+        """Write the current content as a snapshot of everything up to the newest batch.
+
+        It starts from an earlier snapshot, so that a repeated call never reads what it replaces.
+        The rows of ``extra`` count as older than all others.
+        """
         batches = _child_ids(spark, self.versions_path, VERSION)
-        if not batches:
+        if not batches and extra is None:
             return None
-        upto = batches[-1]
-        current = self.read(spark)
+        upto = batches[-1] if batches else -1
+        current = self.read(spark, below=upto) if batches else extra
+        if batches and extra is not None:
+            current = self._latest(current.withColumn(VERSION, F.lit(0)).unionByName(extra.withColumn(VERSION, F.lit(-1))))
         current.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
         return upto
+
+
+class TotalsTable(UpsertTable):
+    """A keyed table whose micro-batches hold what to add to each key, not its new value.
+
+    A stream that only counts needs no state this way, so nothing comes too late to be counted.
+    """
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        kinds = dict(rows.dtypes)
+        values = [c for c in rows.columns if c not in self.keys and c != VERSION]
+        return rows.groupBy(*self.keys).agg(*(F.sum(c).cast(kinds[c]).alias(c) for c in values))

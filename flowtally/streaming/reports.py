@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowtally.functions import money
 from flowtally.operators import transactions as tx
-from flowtally.sinks.upsert import UpsertTable
+from flowtally.sinks.upsert import UpsertTable, fold_versions
 from flowtally.streaming.runner import start
 
 REPORT_KEYS = ["merchant_name", "swipe_date", "marked_day"]
@@ -52,3 +52,31 @@ def start_merchant_daily(messages: DataFrame, report: UpsertTable, checkpoint: s
                          processing_time: str | None = None) -> StreamingQuery:
     writer = merchant_daily_stream(messages, rate).writeStream.outputMode("update").foreachBatch(report.write_batch)
     return start(writer, checkpoint, available_now, processing_time)
+
+
+class ReportMismatch(RuntimeError):
+    """A stored report that isn't what the transactions give."""
+
+
+def check_same_rows(found: DataFrame, expected: DataFrame, shown: int = 5) -> None:
+    """Raise ``ReportMismatch`` unless both tables hold the same rows, equally often."""
+    columns = expected.columns
+    sides = found.select(*columns, F.lit(1).alias("_side")).union(expected.select(*columns, F.lit(-1).alias("_side")))
+    wrong = sides.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0").limit(shown).collect()
+    if wrong:
+        lines = [f"{'unexpected' if row['_side'] > 0 else 'missing'}: {row.asDict()}" for row in wrong]
+        raise ReportMismatch("the stored report differs from the batch report\n" + "\n".join(lines))
+
+
+def compact_versions(versions: DataFrame, expected: DataFrame, path: str, version: str = "version") -> DataFrame:
+    """Fold all versions of the merchant report into one snapshot at ``path`` and check it.
+
+    ``versions`` has the report's columns and the number of the version; a key is in every
+    version in which it changed.  The snapshot also says in how many versions a key occurs and
+    which is the latest.  It is compared with ``expected``, the report made from the transactions, after it was written.
+    """
+    snapshot = fold_versions(versions, ["merchant_name", "swipe_date"], version)
+    snapshot.write.parquet(path)
+    stored = versions.sparkSession.read.parquet(path)
+    check_same_rows(stored, expected)
+    return stored
