@@ -57,11 +57,15 @@ JSON_SPACE = " \t\n\r"
 
 def json_ok(parsed: Column, payload: Column | str | None = None) -> Column:
     """True when the payload parsed as a JSON object and, given the payload, nothing follows
-    the object (text or further objects, which the JSON reader alone would ignore)."""
+    the object (text or further objects, which the JSON reader alone would ignore).
+
+    The payload must be the only element of a list around it, and still be one element when
+    another follows; a payload that closes this list itself fails one of the two."""
     ok = parsed.isNotNull() & parsed[CORRUPT].isNull()
     if payload is not None:
         body = F.btrim(_c(payload), F.lit(JSON_SPACE))
-        single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+        single = ((F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                  & (F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2))
         ok = ok & body.startswith("{") & body.endswith("}") & F.coalesce(single, F.lit(False))
     return ok
 
@@ -89,3 +93,8 @@ def split_status(payload: Column | str) -> tuple[Column, Column, Column]:
 def join_status(device: Column | str, status: Column | str) -> Column:
     """Encode ``device:status``."""
     return F.concat_ws(":", _c(device), _c(status))
+
+
+def message_pattern(message: Column | str) -> Column:
+    """The first line of a message with every run of the digits 0 to 9 replaced by ``#``."""
+    return F.regexp_replace(F.substring_index(_c(message), "\n", 1), "[0-9]+", "#")

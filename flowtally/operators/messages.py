@@ -41,6 +41,17 @@ def level_counts(logs: DataFrame) -> list:
     return counts + [F.count_if(~known).alias("other")]
 
 
+def error_patterns(logs: DataFrame) -> DataFrame:
+    """Decoded ERROR-level messages grouped by what they say apart from numbers.
+
+    Per ``pattern``: messages, distinct services, and the earliest and latest readable time.
+    """
+    errors = logs.where((F.col("log_level") == "ERROR") & F.col("message").isNotNull())
+    return (errors.groupBy(m.message_pattern("message").alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("errors"), F.count_distinct("service_name").alias("services"),
+                 F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")))
+
+
 def decode_events(events: DataFrame) -> DataFrame:
     """Add event_type, user_id, item_id (64-bit, quoted numbers allowed) and event_ts."""
     parsed = m.parse_json("payload", m.EVENT_PAYLOAD)

@@ -5,6 +5,8 @@ Tokenisation keeps whole texts; arrays are counted with ``size`` where rows are
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from flowtally.operators.ordering import top_k
 # Stop lists are small by nature; past this many words the anti join is left to Spark.
 STOP_WORDS_BROADCAST_ROWS = 100_000
 
+WORDS_TRACKED = 12_000  # by each summary of frequent words, which has room for 16,384
+MERGING_TASKS = 256
+
 
 def word_counts(docs: DataFrame, words_fn=tk.space_tokens) -> DataFrame:
     words = docs.select(F.explode(words_fn("text")).alias("word"))
@@ -53,14 +58,25 @@ def top_words(docs: DataFrame, stop_words: DataFrame, k: int = 10) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, stop_words: DataFrame, support: float = 0.003) -> DataFrame:
-    """Words whose share of all kept tokens exceeds ``support``, with their counts.
+    """Words whose share of all kept tokens is above ``support``, with counts that may be slightly too high.
 
-    Counts come from a map-side combined word count, so they are exact; the total N is a
-    scalar subquery over the same counts.
+    Every task counts its words in a summary of bounded size, and only summaries are shuffled and
+    merged, so the cost doesn't grow with the vocabulary.  A count is never too low, and too
+    high by at most ``3.5 / 16384`` (0.021%) of all kept tokens; up to 12,000 distinct words are
+    counted exactly.
     """
-    counts = lower_word_counts(docs, stop_words, "approx_count")
-    total = counts.select(F.sum("approx_count")).scalar()
-    return counts.where(F.col("approx_count") > total * F.lit(support))
+    words = docs.select(F.explode(tk.ascii_words("text")).alias("token")).select(F.lower("token").alias("word"))
+    # Merging in two steps keeps the summaries of a large job out of a single task.
+    group = F.pmod(F.spark_partition_id(), F.lit(MERGING_TASKS)).alias("_group")
+    counted = (drop_stop_words(words, stop_words, token="word").select("word", group).groupBy("_group")
+               .agg(F.count(F.lit(1)).alias("tokens"), F.expr(f"approx_top_k_accumulate(word, {WORDS_TRACKED})").alias("summary")))
+    # Grouped by a constant, a table without words gives no row, which the last step couldn't take.
+    merged = counted.groupBy(F.lit("all")).agg(F.sum("tokens").alias("tokens"),
+                                               F.expr(f"approx_top_k_combine(summary, {WORDS_TRACKED})").alias("summary"))
+    most = math.ceil(1 / support) + 1
+    return (merged.select("tokens", F.expr(f"inline(approx_top_k_estimate(summary, {most}))"))
+            .where(F.col("count") > F.col("tokens") * F.lit(support))
+            .select(F.col("item").alias("word"), F.col("count").alias("approx_count")))
 
 
 def token_counts(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,17 @@ def filter_error_logs(spark, root):
 FILTER_ERROR_LOGS_SQL = f"""WITH {_LOGS} SELECT log_offset, service, payload FROM logs WHERE log_level = 'ERROR'"""
 
 
+def error_message_patterns(spark, root):
+    """Error messages that differ only in their numbers: how many, from how many services, and since when."""
+    return msg.error_patterns(app_logs(spark, root))
+
+
+ERROR_MESSAGE_PATTERNS_SQL = f"""WITH {_LOGS}
+SELECT regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern, count(*)::BIGINT AS errors,
+  count(DISTINCT service_name)::BIGINT AS services, min(event_ts) AS first_seen, max(event_ts) AS last_seen
+FROM logs_t WHERE log_level = 'ERROR' AND message IS NOT NULL GROUP BY 1"""
+
+
 def service_error_rate_hourly(spark, root):
     """Messages, ERROR messages and error rate per service and hour."""
     logs = app_logs(spark, root).where(F.col("service_name").isNotNull() & F.col("event_ts").isNotNull())

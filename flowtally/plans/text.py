@@ -53,13 +53,12 @@ SELECT doc_id, token, count(*)::BIGINT AS occurrences FROM kept GROUP BY ALL"""
 
 
 def heavy_hitter_words_approx(spark, root, support: float = 0.003):
-    """Frequent content words of the documents (above a share of all kept words) with their counts."""
+    """Frequent content words of the documents (above a share of all kept words) with approximate counts."""
     return tx.frequent_words(documents(spark, root), stop_words(spark, root), support)
 
 
-HEAVY_HITTER_WORDS_APPROX_SQL = f"""WITH {_CONTENT},
-c AS (SELECT lower(token) AS word, count(*)::BIGINT AS approx_count FROM kept GROUP BY 1)
-SELECT word, approx_count FROM c WHERE approx_count > (SELECT sum(approx_count) FROM c) * 0.003"""
+# Jobs without an exact statement: their results are estimates checked against error bounds.
+EXTRA_JOBS = ["heavy_hitter_words_approx"]
 
 
 def document_tokens(spark, root):

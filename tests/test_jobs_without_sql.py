@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally.functions import messages as m
+from flowtally.operators import text
 from flowtally.operators import transactions as tx
 from flowtally.plans import exports, models, monitors, transactions
 from tests.conftest import data_root
@@ -90,6 +91,19 @@ def test_heavy_hitters_bounds(spark, any_root):
         assert counts[w] <= c <= counts[w] + 0.001 * n
 
 
+def test_frequent_words_of_a_large_vocabulary(spark):
+    # Made up: 100,000 words that occur once or twice hide some frequent ones.
+    rare = spark.range(0, 150_000, 1, 8).select(F.concat(F.lit("rare"), (F.col("id") % 100_000).cast("string")).alias("text"))
+    often = spark.range(0, 4000, 1, 8).select(F.when(F.col("id") < 1500, "Often the 12").when(F.col("id") < 2100, "SOME")
+                                              .when(F.col("id") < 2200, "few").otherwise("the").alias("text"))
+    docs = rare.union(often).withColumn("doc_id", F.lit(1))
+    found = text.frequent_words(docs, spark.createDataFrame([("the",)], "word string"), 0.003).collect()
+    total, counts = 152_200, {"often": 1500, "some": 600}
+    assert {r.word for r in found} == set(counts)
+    assert all(counts[r.word] <= r.approx_count <= counts[r.word] + 3.5 / 16384 * total for r in found)
+    assert text.frequent_words(docs.limit(0), spark.createDataFrame([], "word string")).count() == 0
+
+
 def test_export_batches_cover_every_record_once(spark, any_root):
     bodies = exports.export_batches(spark, any_root).collect()
     records = exports.export_records(spark, any_root)
