@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.encoding import id_bytes, text_slices
+from flowtally.llm.sieve import SIEVE_BITS, passes, sieve_of
 from flowtally.llm.storage import stored
 from flowtally.llm.words import byte_table, split_words, translate
 from flowtally.operators.ordering import global_rank
@@ -30,7 +31,6 @@ UNKNOWN = "und"
 WORDS_AT_ONCE = 2_000_000  # frequent words sent to every task; more are looked up in several rounds
 PHRASES_AT_ONCE = 2_000_000  # occurrences merged at once
 RUN_BITS = 8  # of the quotient, within a range
-SIEVE_BITS = 26  # of the table that tells which phrases may be part of longer ones
 ODD, INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 HALF = np.uint64(32)
 # Full stops stand for all marks that end a phrase, line ends included.
@@ -185,7 +185,7 @@ def count_phrases(numbered: DataFrame, n: int, sieve: np.ndarray | None, total:
                 whole &= ids[i:i + size] != 0
             if shared is not None and size:
                 slots = scramble(packed(ids, n - 1))[-1] >> np.uint64(64 - SIEVE_BITS)
-                frequent = shared.value[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 != 0
+                frequent = passes(shared.value, slots)
                 whole &= frequent[:-1] & frequent[1:]
             found = scramble([v[whole] for v in packed(ids, n)])
             if len(found[0]):
@@ -204,15 +204,6 @@ def count_phrases(numbered: DataFrame, n: int, sieve: np.ndarray | None, total:
     return filters.groupBy("range").applyInArrow(merge, "phrase binary, count long, slot long")
 
 
-def sieve_of(phrases: DataFrame) -> np.ndarray:
-    """A table of bits, always of the same size, with the slots of all phrases set."""
-    groups = phrases.groupBy(F.shiftright("slot", 3).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("slot") % 8).cast("int"))).alias("bits")).toArrow()
-    sieve = np.zeros(1 << SIEVE_BITS - 3, np.uint8)
-    sieve[groups["at"].to_numpy()] = groups["bits"].to_numpy()
-    return sieve
-
-
 def part_of(phrase: str, first: Column | int, words: Column | int) -> Column:
     """``words`` words of a packed phrase, from the one numbered ``first`` (from 0)."""
     return F.substring(F.col(phrase), F.lit(first) * 4 + 1, F.lit(words) * 4)

@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.encoding import text_slices
+from flowtally.llm.sieve import SIEVE_BITS, passes, sieve_of
 from flowtally.llm.storage import stored
 from flowtally.llm.words import byte_table, count_keys, split_words, translate
 from flowtally.operators.joins import bounded_broadcast
@@ -30,46 +30,75 @@ MAX_GROUPS = 100_000  # sources by language whose totals are sent to every task
 LETTERS = byte_table({b: 32 for b in range(128) if not chr(b).isalpha()})
 
 
-def collapse_copies(docs: DataFrame) -> DataFrame:
-    """One row per distinct text of a language, with ``copies``: how often each source has it.
+def repeated_texts(docs: DataFrame) -> np.ndarray:
+    """A sieve that lets all texts through that a language has more than once, and few others."""
+    hashes = docs.groupBy(F.xxhash64("lang", "text").alias("hash")).count().where("count > 1")
+    return sieve_of(hashes.select(F.shiftrightunsigned("hash", 64 - SIEVE_BITS).alias("slot")))
+
+
+def with_slots(docs: DataFrame) -> DataFrame:
+    """The documents with their place in the sieve and, as yet, their own source alone as ``copies``."""
+    return docs.select("lang", "text", F.array(F.struct("source", F.lit(1).cast("long").alias("n"))).alias("copies"),
+                       F.shiftrightunsigned(F.xxhash64("lang", "text"), 64 - SIEVE_BITS).alias("slot"))
+
+
+def collapse_copies(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """One row per distinct repeated text of a language, with ``copies``: how often each source has it.
 
     Copies are counted by a digest of the text, and texts are reduced to one before they are
-    shuffled, so a text that makes up much of the corpus is no burden.
+    shuffled, so a text that makes up much of the corpus is no burden.  Texts that surely occur
+    only once are left out.
     """
-    docs = docs.withColumn("digest", F.unhex(F.md5("text")))
-    counted = docs.groupBy("lang", "digest", "source").agg(F.count("*").alias("n"))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(shared.value, batch.column(3).to_numpy())))
+
+    rows = with_slots(docs)
+    rows = rows.mapInArrow(pick, rows.schema).withColumn("digest", F.unhex(F.md5("text")))
+    counted = rows.groupBy("lang", "digest", F.get("copies", F.lit(0))["source"].alias("source")).agg(F.count("*").alias("n"))
     copies = counted.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    texts = docs.select("lang", "digest", "text").dropDuplicates(["lang", "digest"])
-    return texts.join(copies.hint("merge"), ["lang", "digest"]).select("lang", "text", "copies")
+    texts = rows.select("lang", "digest", "text").dropDuplicates(["lang", "digest"])
+    return texts.join(copies.hint("merge"), ["lang", "digest"]).select("lang", "text", "copies", F.lit(-1).cast("long").alias("slot"))
 
 
-def count_terms(distinct: DataFrame) -> DataFrame:
-    """``count`` and ``docs``, the documents with it, of every term by ``lang`` and ``source``."""
+def count_terms(docs: DataFrame) -> DataFrame:
+    """``count`` and ``docs``, the documents with it, of every term by ``lang`` and ``source``.
+
+    Each distinct text is cut into words once.  One that isn't repeated is counted where it is read.
+    """
+    repeated = repeated_texts(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
+            slots = part.column(3).to_numpy()
+            due = pa.array((slots < 0) | ~passes(shared.value, np.maximum(slots, 0)))
+            part, texts = part.filter(due), texts.filter(due)
             owner, index, terms = split_words(translate(texts, LETTERS))
             pairs, times = count_keys(owner * len(terms) + index, np.ones(len(index), np.int64))
             owner, term = np.divmod(pairs, max(1, len(terms)))
             copies = part.column(2)
             edges = copies.offsets.to_numpy() - copies.offsets[0].as_py()
-            sources, n = (copies.flatten().field(i) for i in (0, 1))
-            langs = part.column(0).take(pa.array(np.repeat(np.arange(len(texts)), np.diff(edges))))
-            groups = pc.binary_join_element_wise(langs, sources, "\x00").dictionary_encode()
+            sources, n = copies.flatten().field(0).dictionary_encode(), copies.flatten().field(1)
+            langs = part.column(0).dictionary_encode()
+            groups = np.repeat(langs.indices.to_numpy(), np.diff(edges)).astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
             # A term of a text with copies in several sources counts in each of them.
             many = np.diff(edges)[owner]
             place = np.repeat(edges[owner] - np.cumsum(many) + many, many) + np.arange(many.sum())
             n = n.to_numpy()[place]
-            keys, counts, docs = count_keys(groups.indices.to_numpy()[place].astype(np.int64) * len(terms) + np.repeat(term, many),
-                                            np.repeat(times, many) * n, n)
+            keys, counts, docs = count_keys(groups[place] * len(terms) + np.repeat(term, many), np.repeat(times, many) * n, n)
             group, term = np.divmod(keys, max(1, len(terms)))
-            names = pc.split_pattern(groups.dictionary, "\x00", max_splits=1)
+            lang, source = np.divmod(group, max(1, len(sources.dictionary)))
             yield pa.RecordBatch.from_arrays(
-                [pc.list_element(names, i).take(pa.array(group)) for i in (0, 1)] + [terms.take(pa.array(term)), pa.array(counts), pa.array(docs)],
-                names=["lang", "source", "term", "count", "docs"])
+                [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), terms.take(pa.array(term)),
+                 pa.array(counts), pa.array(docs)], names=["lang", "source", "term", "count", "docs"])
 
-    found = distinct.mapInArrow(count, "lang string, source string, term string, count long, docs long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    found = with_slots(docs).union(collapse_copies(docs, repeated)).mapInArrow(
+        count, "lang string, source string, term string, count long, docs long")
+    # Dealt by term, so that the next step finds all sources of a term in one place.
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def share(count: Column | int, total: Column, terms: Column) -> Column:
@@ -83,7 +112,7 @@ def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> D
 
     ``sources`` lists the sources that have the term, with its count there.
     """
-    by_term = count_terms(collapse_copies(docs)).groupBy("lang", "term").agg(
+    by_term = count_terms(docs).groupBy("lang", "term").agg(
         F.sum("count").alias("count"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "count")).alias("sources"))
     return by_term.where(F.col("docs") >= least_documents).drop("docs")
 
