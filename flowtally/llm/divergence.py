@@ -8,9 +8,11 @@ additions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ LEAST_DOCUMENTS = 30  # of its language that a term must occur in
 PRIOR = 5  # added to every count, so that a rare term isn't taken for a difference
 TOP_TERMS = 50
 TERMS_AT_ONCE = 2000  # compared between all sources in one step
+MERGED_AT_ONCE = 1_000_000  # counts of terms that a task gathers before it adds them up
 MAX_GROUPS = 100_000  # sources by language whose totals are sent to every task
 # Terms are runs of letters; every character outside ASCII counts as a letter.
 LETTERS = byte_table({b: 32 for b in range(128) if not chr(b).isalpha()})
@@ -64,12 +67,15 @@ def collapse_copies(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """``count`` and ``docs``, the documents with it, of every term by ``lang`` and ``source``.
+    """How often each term occurs by language and source, many terms to a row.
 
     Each distinct text is cut into words once.  One that isn't repeated is counted where it is read.
+    All rows with a term have the same ``block``.  ``terms`` are joined by spaces; ``numbers`` has for each
+    its places in ``langs`` and ``sources``, its count and the documents with it.
     """
     repeated = repeated_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
+    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
@@ -77,44 +83,88 @@ def count_terms(docs: DataFrame) -> DataFrame:
             due = pa.array((slots < 0) | ~passes(shared.value, np.maximum(slots, 0)))
             part, texts = part.filter(due), texts.filter(due)
             owner, index, terms = split_words(translate(texts, LETTERS))
-            pairs, times = count_keys(owner * len(terms) + index, np.ones(len(index), np.int64))
-            owner, term = np.divmod(pairs, max(1, len(terms)))
+            if not len(index):
+                continue
+            # Terms are renumbered by block, so that those of a block stay together.
+            block = np.fromiter((crc32(t.encode()) % blocks for t in terms.to_pylist()), np.int64, len(terms))
+            order = np.argsort(block, kind="stable")
+            terms, block, number = terms.take(pa.array(order)), block[order], np.argsort(order)
+            pairs, times = count_keys(owner * len(terms) + number[index], np.ones(len(index), np.int64))
+            owner, term = np.divmod(pairs, len(terms))
             copies = part.column(2)
             edges = copies.offsets.to_numpy() - copies.offsets[0].as_py()
-            sources, n = copies.flatten().field(0).dictionary_encode(), copies.flatten().field(1)
+            sources, n = copies.flatten().field(0).dictionary_encode(), copies.flatten().field(1).to_numpy()
             langs = part.column(0).dictionary_encode()
-            groups = np.repeat(langs.indices.to_numpy(), np.diff(edges)).astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
             # A term of a text with copies in several sources counts in each of them.
             many = np.diff(edges)[owner]
             place = np.repeat(edges[owner] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            n = n.to_numpy()[place]
-            keys, counts, docs = count_keys(groups[place] * len(terms) + np.repeat(term, many), np.repeat(times, many) * n, n)
-            group, term = np.divmod(keys, max(1, len(terms)))
-            lang, source = np.divmod(group, max(1, len(sources.dictionary)))
+            owner, term, times, n = np.repeat(owner, many), np.repeat(term, many), np.repeat(times, many), n[place]
+            groups = len(langs.dictionary), len(sources.dictionary)
+            group = langs.indices.to_numpy()[owner].astype(np.int64) * groups[1] + sources.indices.to_numpy()[place]
+            keys, counts, docs = count_keys(term * (groups[0] * groups[1]) + group, times * n, n)
+            term, group = np.divmod(keys, groups[0] * groups[1])
+            numbers = np.stack([*np.divmod(group, groups[1]), counts, docs], axis=1).astype("<i8")
+            starts = np.flatnonzero(np.diff(block[term], prepend=-1))
+            ends = np.append(starts[1:], len(term))
+            names = terms.take(pa.array(term))
             yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), terms.take(pa.array(term)),
-                 pa.array(counts), pa.array(docs)], names=["lang", "source", "term", "count", "docs"])
+                [pa.array(block[term[starts]]), pa.array([langs.dictionary.to_pylist()] * len(starts), pa.list_(pa.string())),
+                 pa.array([sources.dictionary.to_pylist()] * len(starts), pa.list_(pa.string())),
+                 pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(term)), pa.int32()), names), " "),
+                 pa.array([numbers[i:j].tobytes() for i, j in zip(starts, ends)])],
+                names=["block", "langs", "sources", "terms", "numbers"])
 
-    found = with_slots(docs).union(collapse_copies(docs, repeated)).mapInArrow(
-        count, "lang string, source string, term string, count long, docs long")
-    # Dealt by term, so that the next step finds all sources of a term in one place.
-    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    return with_slots(docs).union(collapse_copies(docs, repeated)).mapInArrow(
+        count, "block long, langs array<string>, sources array<string>, terms string, numbers binary")
 
 
-def share(count: Column | int, total: Column, terms: Column) -> Column:
-    """The share of a term in parts in a billion, exact however large the counts are."""
-    above = (F.lit(count) if isinstance(count, int) else count).cast("decimal(18,0)") + PRIOR
-    return F.call_function("div", above * F.lit(1_000_000_000).cast("decimal(10,0)"), F.greatest(F.lit(1), total + PRIOR * terms).cast("decimal(19,0)")) + 1
+def added_up(tables: list[pa.Table]) -> pa.Table:
+    keys = ["lang", "term", "source"]
+    summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum"), ("docs", "sum")])
+    return summed.select([*keys, "count_sum", "docs_sum"]).rename_columns([*keys, "count", "docs"])
 
 
 def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The terms in enough documents of their language: ``lang``, ``term``, ``count`` and ``sources``.
 
-    ``sources`` lists the sources that have the term, with its count there.
+    ``sources`` lists the sources that have the term, with its count there.  A task adds up what it
+    reads as it goes, so it holds its distinct terms, however often they come.
     """
-    by_term = count_terms(docs).groupBy("lang", "term").agg(
-        F.sum("count").alias("count"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "count")).alias("sources"))
-    return by_term.where(F.col("docs") >= least_documents).drop("docs")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, rows = [], 0
+        for batch in batches:
+            numbers = np.frombuffer(b"".join(batch.column(4).to_pylist()), "<i8").reshape(-1, 4)
+            sizes = pc.binary_length(batch.column(4)).to_numpy() // 32
+            names = [column.flatten().take(pa.array(numbers[:, i] + np.repeat(column.offsets.to_numpy()[:-1] - column.offsets[0].as_py(), sizes)))
+                     for i, column in enumerate((batch.column(1), batch.column(2)))]
+            terms = pc.split_pattern(batch.column(3), " ").flatten()
+            tables.append(pa.table([names[0], terms, names[1], numbers[:, 2], numbers[:, 3]], names=["lang", "term", "source", "count", "docs"]))
+            rows += len(terms)
+            if rows > 2 * max(MERGED_AT_ONCE, len(tables[0])):
+                tables = [added_up(tables)]
+                rows = len(tables[0])
+        if not tables:
+            return
+        table = added_up(tables)
+        table = table.sort_by([("lang", "ascending"), ("term", "ascending")]).combine_chunks()
+        lang, term = (table[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "term"))
+        starts = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(term, prepend=-1) != 0))
+        count, found = (np.add.reduceat(table[c].to_numpy(), starts) for c in ("count", "docs"))
+        sources = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("source", "count")], names=["source", "count"])
+        sources = pa.ListArray.from_arrays(pa.array(np.append(starts, len(table)), pa.int32()), sources)
+        first = table.select(["lang", "term"]).take(pa.array(starts))
+        kept = pa.table([first["lang"], first["term"], count, sources], names=["lang", "term", "count", "sources"])
+        yield from kept.filter(pa.array(found >= least_documents)).to_batches(max_chunksize=10_000)
+
+    return count_terms(docs).repartition("block").mapInArrow(
+        merge, "lang string, term string, count long, sources array<struct<source: string, count: long>>")
+
+
+def share(count: Column | int, total: Column, terms: Column) -> Column:
+    """The share of a term in parts in a billion, exact however large the counts are."""
+    above = (F.lit(count) if isinstance(count, int) else count).cast("decimal(18,0)") + PRIOR
+    return F.call_function("div", above * F.lit(1_000_000_000).cast("decimal(10,0)"), F.greatest(F.lit(1), total + PRIOR * terms).cast("decimal(19,0)")) + 1
 
 
 def source_totals(docs: DataFrame, terms: DataFrame) -> DataFrame:
