@@ -30,6 +30,7 @@ TOP_PHRASES = 2000
 UNKNOWN = "und"
 WORDS_AT_ONCE = 2_000_000  # frequent words sent to every task; more are looked up in several rounds
 PHRASES_AT_ONCE = 2_000_000  # occurrences merged at once
+RANKING_SHARES = 64
 RUN_BITS = 8  # of the quotient, within a range
 ODD, INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 HALF = np.uint64(32)
@@ -277,9 +278,11 @@ def mine_collocations(docs: DataFrame, least_count: int = LEAST_COUNT, longest:
     words = stored(counted.join(numbers.drop("n"), "key", "left"), "numbered-words")
     phrases = all_phrases(docs, words, least_count, longest)
     best = spell(drop_parts(stored(score_phrases(phrases, words), "scored")), words)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    # The best of each share of a language come first, so that no task ranks a whole language.
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    for keys in (["lang", F.crc32("phrase") % RANKING_SHARES], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ LEAST_DOCUMENTS = 30  # of its language that a term must occur in
 PRIOR = 5  # added to every count, so that a rare term isn't taken for a difference
 TOP_TERMS = 50
 TERMS_AT_ONCE = 2000  # compared between all sources in one step
-MERGED_AT_ONCE = 1_000_000  # counts of terms that a task gathers before it adds them up
+SLICE_BYTES = 6_000_000  # text counted at once
+MERGED_AT_ONCE = 500_000  # counts of terms that a task gathers before it adds them up
 MAX_GROUPS = 100_000  # sources by language whose totals are sent to every task
 # Terms are runs of letters; every character outside ASCII counts as a letter.
 LETTERS = byte_table({b: 32 for b in range(128) if not chr(b).isalpha()})
@@ -78,7 +79,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, SLICE_BYTES):
             slots = part.column(3).to_numpy()
             due = pa.array((slots < 0) | ~passes(shared.value, np.maximum(slots, 0)))
             part, texts = part.filter(due), texts.filter(due)
