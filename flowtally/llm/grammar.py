@@ -25,62 +25,71 @@ SHARDS = ("part int, shard int, n_ids long, doc_ids binary, doc_ends binary, fir
           "rules binary, lengths binary, symbols binary")
 PAIRS_PER_PASS = 4096
 LEAST_COUNT = 8  # a rule takes three values, so rarer pairs save next to nothing
+FEW_PLACES = 600_000  # fewer places are looked at exactly
 LEAST_USES = 4  # a rule used less often, since its pairs overlap others, takes more than it saves
 
 
-def frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent pairs of neighbours, as 64-bit keys; where they occur; and which one does."""
-    left, right = symbols[:-1], symbols[1:]
+def frequent_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent of many pairs of neighbours, roughly, and all places that may matter later.
+
+    Returns the pairs as 64-bit keys; where they occur; which one does; and for every place if its
+    pair may occur ``LEAST_COUNT`` times.
+    """
     bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
     sizes = np.bincount(bucket, minlength=1 << 20)
     floor = max(LEAST_COUNT, int(np.partition(sizes, -PAIRS_PER_PASS)[-PAIRS_PER_PASS]))
-    places = np.flatnonzero((sizes >= floor)[bucket])
-    bucket = bucket[places]
-    keys = left[places].astype(np.uint64) << np.uint64(32) | right[places]
+    largest = np.flatnonzero((sizes >= floor)[bucket])
+    keys, bucket_of = left[largest].astype(np.uint64) << np.uint64(32) | right[largest], bucket[largest]
     # Of the pairs that share a bucket, the one that comes last is taken: most likely the most frequent.
     pairs = np.zeros(1 << 20, np.uint64)
-    pairs[bucket] = keys
-    taken = keys == pairs[bucket]
-    places, bucket = places[taken], bucket[taken]
-    frequent = np.bincount(bucket, minlength=1 << 20) >= floor
-    chosen = frequent[bucket]
-    return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[bucket[chosen]]
+    pairs[bucket_of] = keys
+    taken = keys == pairs[bucket_of]
+    largest, bucket_of = largest[taken], bucket_of[taken]
+    frequent = np.bincount(bucket_of, minlength=1 << 20) >= floor
+    chosen = frequent[bucket_of]
+    return pairs[frequent], largest[chosen], (np.cumsum(frequent) - 1)[bucket_of[chosen]], (sizes >= LEAST_COUNT)[bucket]
 
 
-def remaining_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def remaining_pairs(left: np.ndarray, right: np.ndarray,
+                    places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """As ``frequent_pairs``, but exactly the pairs that occur ``LEAST_COUNT`` times or more."""
-    left, right = symbols[:-1], symbols[1:]
-    bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(10)
-    places = np.flatnonzero((np.bincount(bucket, minlength=1 << 22) >= LEAST_COUNT)[bucket])
     # In a run of one symbol, only every other pair can be replaced.
-    same = np.flatnonzero(left[places] == right[places])
-    runs = np.cumsum((np.diff(places[same], prepend=-2) != 1))
+    same = np.flatnonzero(left == right)
+    runs = np.cumsum(np.diff(places[same], prepend=-2) != 1)
     starts = np.flatnonzero(np.diff(runs, prepend=0))
-    odd = (np.arange(len(same)) - starts[runs - 1]) % 2 == 1
-    places = np.delete(places, same[odd])
-    keys = left[places].astype(np.uint64) << np.uint64(32) | right[places]
-    pairs, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    frequent = counts >= LEAST_COUNT
-    chosen = frequent[which]
-    return pairs[frequent], places[chosen], (np.cumsum(frequent) - 1)[which[chosen]]
+    odd = same[(np.arange(len(same)) - starts[runs - 1]) % 2 == 1]
+    pairs, which = np.unique(left.astype(np.uint64) << np.uint64(32) | right, return_inverse=True)
+    frequent = np.bincount(np.delete(which, odd), minlength=len(pairs)) >= LEAST_COUNT
+    stay = frequent[which]
+    chosen = stay.copy()
+    chosen[odd] = False
+    return pairs[frequent], np.flatnonzero(chosen), (np.cumsum(frequent) - 1)[which[chosen]], stay
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by nonterminals, until no pair occurs ``LEAST_COUNT`` times.
 
     Each pass replaces the most frequent pairs together; where two occurrences overlap, the
-    left one is taken, and pairs that are left with few occurrences wait for a later pass.  Returns the symbols, the rules (two symbols each) and their lengths in ids.
+    left one is taken, and pairs that are left with few occurrences wait for a later pass.
+
+    No pair ever becomes more frequent, except for new ones beside a symbol that was just put in.  So a
+    pass only looks at the ``due`` places: those, and the ones whose pairs were frequent before.
+    Returns the symbols, the rules (two symbols each) and their lengths in ids.
     """
-    symbols = ids.astype(np.uint32)
+    symbols, due = ids.astype(np.uint32), np.ones(len(ids), bool)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
-    find = frequent_pairs
-    while len(symbols) > 1:
-        pairs, places, which = find(symbols)
-        if not len(places):
-            if find is remaining_pairs:
-                break
-            find = remaining_pairs
-            continue
+    while len(places := np.flatnonzero(due[:-1])):
+        everywhere = len(places) == len(symbols) - 1
+        left, right = (symbols[:-1], symbols[1:]) if everywhere else (symbols[places], symbols[places + 1])
+        pairs = ()
+        if len(places) > FEW_PLACES:
+            pairs, chosen, which, stay = frequent_pairs(left, right)
+        if not len(pairs):  # few places are left, or pairs only seem frequent since they share a bucket
+            pairs, chosen, which, stay = remaining_pairs(left, right, places)
+        if not len(chosen):
+            break
+        due[places] = stay
+        places = places[chosen]
         index = np.arange(len(places))
         run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, index, 0))
         free = (index - run_starts) % 2 == 0
@@ -95,10 +104,26 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         older = new >= first_rule
         known[older] = lengths[new[older] - first_rule]
         lengths = np.concatenate([lengths, known.sum(axis=1)])
-        symbols = np.delete(symbols, places + 1)
+        due[places] = due[places - 1] = True
+        left_over = np.ones(len(symbols), bool)
+        left_over[places + 1] = False
+        symbols, due = symbols[left_over], due[left_over]
     return symbols, rules, lengths
 
 
+def expand_rules(rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids of all nonterminals, one after the other."""
+    symbols = np.arange(first_rule, first_rule + len(rules), dtype=np.uint32)
+    while (nested := symbols >= first_rule).any():
+        places = np.cumsum(nested + 1) - nested - 1
+        longer = np.empty(len(symbols) + int(nested.sum()), np.uint32)
+        longer[places] = symbols
+        pairs = rules[symbols[nested] - first_rule]
+        longer[places[nested]], longer[places[nested] + 1] = pairs[:, 0], pairs[:, 1]
+        symbols = longer
+    return symbols
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int,
            start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from ``start`` to ``stop``; only the symbols that cover them are decoded."""
@@ -112,15 +137,14 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
         return np.empty(0, np.uint32)
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
     before = int(ends[first] - sizes[first])
-    symbols = symbols[first:last + 1]
-    while (nested := symbols >= first_rule).any():
-        places = np.cumsum(nested + 1) - nested - 1
-        longer = np.empty(len(symbols) + int(nested.sum()), np.uint32)
-        longer[places] = symbols
-        pairs = rules[symbols[nested] - first_rule]
-        longer[places[nested]], longer[places[nested] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = longer
-    return symbols[start - before:stop - before]
+    symbols, sizes, nested = symbols[first:last + 1], sizes[first:last + 1], nested[first:last + 1]
+    # Every symbol is a stretch of one table: the ids of all rules, then the plain ids as they come.
+    table = np.concatenate([expand_rules(rules, first_rule), symbols[~nested]])
+    begins = np.empty(len(symbols), np.int64)
+    begins[nested] = (np.cumsum(lengths) - lengths)[symbols[nested] - first_rule]
+    begins[~nested] = len(table) - np.arange(int((~nested).sum()), 0, -1)
+    ids = table[np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    return ids[start - before:stop - before]
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, id_column: str = "doc_id", text: str = "text") -> None:
