@@ -28,7 +28,7 @@ PRIOR = 5  # added to every count, so that a rare term isn't taken for a differe
 TOP_TERMS = 50
 TERMS_AT_ONCE = 2000  # compared between all sources in one step
 SLICE_BYTES = 6_000_000  # text counted at once
-MERGED_AT_ONCE = 500_000  # counts of terms that a task gathers before it adds them up
+MERGED_AT_ONCE = 250_000  # counts of terms that a task gathers before it adds them up
 MAX_GROUPS = 100_000  # sources by language whose totals are sent to every task
 # Terms are runs of letters; every character outside ASCII counts as a letter.
 LETTERS = byte_table({b: 32 for b in range(128) if not chr(b).isalpha()})
@@ -72,7 +72,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
     Each distinct text is cut into words once.  One that isn't repeated is counted where it is read.
     All rows with a term have the same ``block``.  ``terms`` are joined by spaces; ``numbers`` has for each
-    its places in ``langs`` and ``sources``, its count and the documents with it.
+    its place in ``groups``, its count there and the documents with it.
     """
     repeated = repeated_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
@@ -100,29 +100,29 @@ def count_terms(docs: DataFrame) -> DataFrame:
             many = np.diff(edges)[owner]
             place = np.repeat(edges[owner] - np.cumsum(many) + many, many) + np.arange(many.sum())
             owner, term, times, n = np.repeat(owner, many), np.repeat(term, many), np.repeat(times, many), n[place]
-            groups = len(langs.dictionary), len(sources.dictionary)
-            group = langs.indices.to_numpy()[owner].astype(np.int64) * groups[1] + sources.indices.to_numpy()[place]
-            keys, counts, docs = count_keys(term * (groups[0] * groups[1]) + group, times * n, n)
-            term, group = np.divmod(keys, groups[0] * groups[1])
-            numbers = np.stack([*np.divmod(group, groups[1]), counts, docs], axis=1).astype("<i8")
+            groups, group = np.unique(langs.indices.to_numpy()[owner].astype(np.int64) * len(sources.dictionary)
+                                      + sources.indices.to_numpy()[place], return_inverse=True)
+            keys, counts, docs = count_keys(term * len(groups) + group, times * n, n)
+            term, group = np.divmod(keys, len(groups))
+            numbers = np.stack([group, counts, docs], axis=1).astype("<i8")
+            groups = [{"lang": langs.dictionary[i].as_py(), "source": sources.dictionary[j].as_py()}
+                      for i, j in zip(*(part.tolist() for part in np.divmod(groups, len(sources.dictionary))))]
             starts = np.flatnonzero(np.diff(block[term], prepend=-1))
             ends = np.append(starts[1:], len(term))
             names = terms.take(pa.array(term))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block[term[starts]]), pa.array([langs.dictionary.to_pylist()] * len(starts), pa.list_(pa.string())),
-                 pa.array([sources.dictionary.to_pylist()] * len(starts), pa.list_(pa.string())),
+                [pa.array(block[term[starts]]), pa.array([groups] * len(starts)),
                  pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(term)), pa.int32()), names), " "),
                  pa.array([numbers[i:j].tobytes() for i, j in zip(starts, ends)])],
-                names=["block", "langs", "sources", "terms", "numbers"])
+                names=["block", "groups", "terms", "numbers"])
 
     return with_slots(docs).union(collapse_copies(docs, repeated)).mapInArrow(
-        count, "block long, langs array<string>, sources array<string>, terms string, numbers binary")
+        count, "block long, groups array<struct<lang: string, source: string>>, terms string, numbers binary")
 
 
 def added_up(tables: list[pa.Table]) -> pa.Table:
-    keys = ["lang", "term", "source"]
-    summed = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum"), ("docs", "sum")])
-    return summed.select([*keys, "count_sum", "docs_sum"]).rename_columns([*keys, "count", "docs"])
+    summed = pa.concat_tables(tables).group_by(["term", "group"], use_threads=False).aggregate([("count", "sum"), ("docs", "sum")])
+    return summed.select(["term", "group", "count_sum", "docs_sum"]).rename_columns(["term", "group", "count", "docs"])
 
 
 def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -133,30 +133,36 @@ def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> D
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, rows = [], 0
+        tables, rows, known = [], 0, {}
         for batch in batches:
-            numbers = np.frombuffer(b"".join(batch.column(4).to_pylist()), "<i8").reshape(-1, 4)
-            sizes = pc.binary_length(batch.column(4)).to_numpy() // 32
-            names = [column.flatten().take(pa.array(numbers[:, i] + np.repeat(column.offsets.to_numpy()[:-1] - column.offsets[0].as_py(), sizes)))
-                     for i, column in enumerate((batch.column(1), batch.column(2)))]
-            terms = pc.split_pattern(batch.column(3), " ").flatten()
-            tables.append(pa.table([names[0], terms, names[1], numbers[:, 2], numbers[:, 3]], names=["lang", "term", "source", "count", "docs"]))
-            rows += len(terms)
-            if rows > 2 * max(MERGED_AT_ONCE, len(tables[0])):
-                tables = [added_up(tables)]
-                rows = len(tables[0])
+            for groups, terms, numbers in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
+                numbers = np.frombuffer(numbers, "<i8").reshape(-1, 3)
+                group = np.array([known.setdefault((g["lang"], g["source"]), len(known)) for g in groups])[numbers[:, 0]]
+                terms = pc.split_pattern(pa.array([terms.as_py()]), " ").flatten()
+                tables.append(pa.table([terms, group, numbers[:, 1], numbers[:, 2]], names=["term", "group", "count", "docs"]))
+                rows += len(terms)
+                if rows > 2 * max(MERGED_AT_ONCE, len(tables[0])):
+                    tables = [added_up(tables)]
+                    rows = len(tables[0])
         if not tables:
             return
         table = added_up(tables)
-        table = table.sort_by([("lang", "ascending"), ("term", "ascending")]).combine_chunks()
-        lang, term = (table[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "term"))
-        starts = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(term, prepend=-1) != 0))
-        count, found = (np.add.reduceat(table[c].to_numpy(), starts) for c in ("count", "docs"))
-        sources = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("source", "count")], names=["source", "count"])
-        sources = pa.ListArray.from_arrays(pa.array(np.append(starts, len(table)), pa.int32()), sources)
-        first = table.select(["lang", "term"]).take(pa.array(starts))
-        kept = pa.table([first["lang"], first["term"], count, sources], names=["lang", "term", "count", "sources"])
-        yield from kept.filter(pa.array(found >= least_documents)).to_batches(max_chunksize=10_000)
+        names = sorted({lang for lang, _ in known})
+        lang = np.array([names.index(lang) for lang, _ in known])[table["group"].to_numpy()]
+        terms = table["term"].combine_chunks().dictionary_encode()
+        keys = lang * len(terms.dictionary) + terms.indices.to_numpy()
+        distinct, found = count_keys(keys, table["docs"].to_numpy())
+        often = np.flatnonzero(np.isin(keys, distinct[found >= least_documents]))
+        order = often[np.argsort(keys[often], kind="stable")]
+        kept, counts = keys[order], table["count"].to_numpy()[order]
+        sources = pa.array([source for _, source in known], pa.string()).take(pa.array(table["group"].to_numpy()[order]))
+        starts = np.flatnonzero(np.diff(kept, prepend=-1))
+        lang, term = np.divmod(kept[starts], len(terms.dictionary))
+        sources = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), pa.StructArray.from_arrays(
+            [sources, pa.array(counts)], names=["source", "count"]))
+        yield from pa.table([pa.array(names, pa.string()).take(pa.array(lang)), terms.dictionary.take(pa.array(term)),
+                             np.add.reduceat(counts, starts) if len(starts) else counts, sources],
+                            names=["lang", "term", "count", "sources"]).to_batches(max_chunksize=10_000)
 
     return count_terms(docs).repartition("block").mapInArrow(
         merge, "lang string, term string, count long, sources array<struct<source: string, count: long>>")

@@ -23,7 +23,7 @@ from flowtally.session import read_table, work_dir
 END_ID = 1
 SHARDS = ("part int, shard int, n_ids long, doc_ids binary, doc_ends binary, first_rule long, "
           "rules binary, lengths binary, symbols binary")
-PAIRS_PER_PASS = 4096
+PAIRS_PER_PASS = 16_384
 LEAST_COUNT = 8  # a rule takes three values, so rarer pairs save next to nothing
 FEW_PLACES = 600_000  # fewer places are looked at exactly
 LEAST_USES = 4  # a rule used less often, since its pairs overlap others, takes more than it saves
@@ -38,7 +38,8 @@ def frequent_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
     sizes = np.bincount(bucket, minlength=1 << 20)
     floor = max(LEAST_COUNT, int(np.partition(sizes, -PAIRS_PER_PASS)[-PAIRS_PER_PASS]))
-    largest = np.flatnonzero((sizes >= floor)[bucket])
+    grade = ((sizes >= LEAST_COUNT).view(np.uint8) + (sizes >= floor))[bucket]
+    largest = np.flatnonzero(grade == 2)
     keys, bucket_of = left[largest].astype(np.uint64) << np.uint64(32) | right[largest], bucket[largest]
     # Of the pairs that share a bucket, the one that comes last is taken: most likely the most frequent.
     pairs = np.zeros(1 << 20, np.uint64)
@@ -47,7 +48,7 @@ def frequent_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     largest, bucket_of = largest[taken], bucket_of[taken]
     frequent = np.bincount(bucket_of, minlength=1 << 20) >= floor
     chosen = frequent[bucket_of]
-    return pairs[frequent], largest[chosen], (np.cumsum(frequent) - 1)[bucket_of[chosen]], (sizes >= LEAST_COUNT)[bucket]
+    return pairs[frequent], largest[chosen], (np.cumsum(frequent) - 1)[bucket_of[chosen]], grade != 0
 
 
 def remaining_pairs(left: np.ndarray, right: np.ndarray,
