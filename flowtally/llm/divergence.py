@@ -115,6 +115,8 @@ def count_terms(docs: DataFrame) -> DataFrame:
                  pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(term)), pa.int32()), names), " "),
                  pa.array([numbers[i:j].tobytes() for i, j in zip(starts, ends)])],
                 names=["block", "groups", "terms", "numbers"])
+        # The worker lives on, and the next stage needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return with_slots(docs).union(collapse_copies(docs, repeated)).mapInArrow(
         count, "block long, groups array<struct<lang: string, source: string>>, terms string, numbers binary")
@@ -135,9 +137,9 @@ def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> D
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, rows, known = [], 0, {}
         for batch in batches:
-            for groups, terms, numbers in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
-                numbers = np.frombuffer(numbers, "<i8").reshape(-1, 3)
-                group = np.array([known.setdefault((g["lang"], g["source"]), len(known)) for g in groups])[numbers[:, 0]]
+            for groups, terms, numbers in zip(*(batch.column(i) for i in (1, 2, 3))):
+                numbers = np.frombuffer(numbers.as_buffer(), "<i8").reshape(-1, 3)
+                group = np.array([known.setdefault((g["lang"], g["source"]), len(known)) for g in groups.as_py()])[numbers[:, 0]]
                 terms = pc.split_pattern(pa.array([terms.as_py()]), " ").flatten()
                 tables.append(pa.table([terms, group, numbers[:, 1], numbers[:, 2]], names=["term", "group", "count", "docs"]))
                 rows += len(terms)
@@ -164,7 +166,9 @@ def frequent_terms(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> D
                              np.add.reduceat(counts, starts) if len(starts) else counts, sources],
                             names=["lang", "term", "count", "sources"]).to_batches(max_chunksize=10_000)
 
-    return count_terms(docs).repartition("block").mapInArrow(
+    # With their number given, small parts aren't put together again, which keeps a task's share small.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return count_terms(docs).repartition(parts, "block").mapInArrow(
         merge, "lang string, term string, count long, sources array<struct<source: string, count: long>>")
 
 
