@@ -132,6 +132,38 @@ class PieceEncoder:
         return self._chars[numbers], self._ends[numbers + 1] - self._ends[numbers], edges
 
 
+def word_ends_encoder(tokenizer: Tokenizer, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """A faster ``encode`` for vocabularies that drop white space and mark the last token of a word.
+
+    Plain words are encoded as one text, which is quicker than a list, and told apart by the marks.
+    All other pieces, and words that turn out to have several marks, are left to ``encode``.
+    """
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return encode
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encode_words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        words = [piece for piece, is_plain in zip(pieces, plain.tolist()) if is_plain]
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(last[ids]) + 1
+        if len(ends) != len(words) or not words:
+            return encode(pieces)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[plain] = np.diff(ends, prepend=0)
+        if len(words) == len(pieces):
+            return ids, counts
+        others, counts[~plain] = encode([piece for piece, is_plain in zip(pieces, plain.tolist()) if not is_plain])
+        both = np.empty(len(ids) + len(others), np.uint32)
+        of_words = np.repeat(plain, counts)
+        both[of_words], both[~of_words] = ids, others
+        return both, counts
+
+    return encode_words
+
+
 @functools.lru_cache(maxsize=4)
 def load_encoder(path: str, keep_space: bool = False) -> PieceEncoder:
     """The encoder of a tokenizer file; a Python worker keeps it from task to task.
@@ -149,7 +181,7 @@ def load_encoder(path: str, keep_space: bool = False) -> PieceEncoder:
 
     # A vocabulary that drops white space doesn't need it in its pieces.
     if not keep_space and not tokenizer.encode(" \n ", add_special_tokens=False).ids:
-        return PieceEncoder(encode, split_on_white_space, BARE_PIECES)
+        return PieceEncoder(word_ends_encoder(tokenizer, encode), split_on_white_space, BARE_PIECES)
     return PieceEncoder(encode, split_on_spaces, SPACED_PIECES)
 
 

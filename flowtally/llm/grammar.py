@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowtally.llm.encoding import id_bytes, load_encoder, text_slices, tokenizer_path
+from flowtally.operators.joins import bounded_broadcast
 from flowtally.session import read_table, work_dir
 
 END_ID = 1
@@ -25,6 +26,7 @@ SHARDS = ("part int, shard int, n_ids long, doc_ids binary, doc_ends binary, fir
           "rules binary, lengths binary, symbols binary")
 PAIRS_PER_PASS = 16_384
 LEAST_COUNT = 8  # a rule takes three values, so rarer pairs save next to nothing
+MAX_SHARDS = 1_000_000  # whose places are sent to every task
 FEW_PLACES = 600_000  # fewer places are looked at exactly
 LEAST_USES = 4  # a rule used less often, since its pairs overlap others, takes more than it saves
 
@@ -199,7 +201,8 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     in_part = F.sum("n_ids").over(Window.partitionBy("part").orderBy("shard")) - F.col("n_ids")
     starts = (shards.select("part", "shard", "n_ids").withColumn("in_part", in_part).join(parts, "part")
               .select("part", "shard", (F.col("before") + F.col("in_part")).alias("start")))
-    return shards.join(starts, ["part", "shard"]).mapInArrow(decode, "doc_id long, start long, ids binary")
+    # A few numbers for each shard, of millions of ids, are sent to the shards and not the other way.
+    return shards.join(bounded_broadcast(starts, MAX_SHARDS), ["part", "shard"]).mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

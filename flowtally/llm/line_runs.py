@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.llm.storage import stored
+from flowtally.llm import quality
+from flowtally.llm.storage import stored, without_repeats
 from flowtally.session import read_table
 
 LEAST_WORDS = 50  # shorter repeated runs, such as licence lines, stay
@@ -111,9 +112,10 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Dat
 
     The first copy, by ``doc_id`` and place, stays.  Lines are equal if all their characters
     are; blank lines stay and don't part a run.  Adds ``removed_lines`` (replacing a column of
-    that name).  Null texts stay null.  Of rows with the same id, none loses lines to another.
+    that name).  Null texts stay null.  Rows with the same id and text lose the same lines; of
+    rows with the same id and different texts, none loses lines to another.
     """
-    removed = later_copies(docs.select(F.col("doc_id").cast("long"), "text"), least_words)
+    removed = later_copies(without_repeats(docs.select(F.col("doc_id").cast("long"), "text")), least_words)
     removed = removed.groupBy("doc_id").agg(F.collect_set("place").alias("_removed"))
     lines = text_lines(F.col("text"))
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get("_lines", i))
@@ -125,8 +127,13 @@ def remove_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> Dat
 
 
 def keep_first_passages(docs: DataFrame) -> DataFrame:
-    """Documents without later copies of passages; those of which no word is left are dropped."""
-    cleaned = remove_repeated_runs(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(WORD))
+    """Documents without later copies of passages, with their own columns.
+
+    What is left of a shortened text must still have as many words as any good document; if it
+    hasn't, the document is dropped.
+    """
+    words_left = F.size(F.array_remove(F.split("text", quality.WHITE_SPACE), ""))
+    cleaned = remove_repeated_runs(docs).where((F.col("removed_lines") == 0) | (words_left >= quality.LEAST_WORDS))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("removed_lines") == 0, F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowtally.llm.components import connected_components
 from flowtally.llm.encoding import text_slices
-from flowtally.llm.storage import stored
+from flowtally.llm.storage import stored, without_repeats
 from flowtally.session import read_table
 
 TREES = 16
@@ -23,6 +23,7 @@ ORDER_VALUES = 12  # hash values in a sort key
 SHARED_VALUES = 5  # first values that two candidates have in common at least
 SLICE_BYTES = 1_000_000
 BROADCAST_ROWS = 1_000_000  # ids sent to all executors at most, some 20 MB; beyond it they are shuffled
+LISTS = 64  # in which the members of a component with a shingle are gathered
 COUNTERS = 1 << 20  # shingles are counted by so many values of their hash
 SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, shingles binary"
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, TREES * STEP, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -205,9 +206,15 @@ def rare_shingle_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
     places = stored(sets.select("doc_id", "component", "shingles").mapInArrow(
         first_shingles, "shingle long, doc_id long, component long, size long, largest long"), "first-shingles")
-    left, right = places.alias("l"), places.alias("r")
-    fits = "l.shingle = r.shingle and l.doc_id < r.doc_id and l.component != r.component and l.size <= r.largest and r.size <= l.largest"
-    return left.join(right, F.expr(fits)).select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct()
+    # Members of a component are gathered in a few lists for each shingle, so that a large one isn't compared with itself.
+    members = places.groupBy("shingle", "component", F.pmod(F.xxhash64("doc_id"), F.lit(LISTS)).alias("part")).agg(
+        F.collect_list(F.struct("doc_id", "size", "largest")).alias("docs"))
+    members = stored(members.drop("part"), "members")
+    met = members.alias("l").join(members.alias("r"), F.expr("l.shingle = r.shingle and l.component < r.component"))
+    pairs = F.flatten(F.transform("l.docs", lambda a: F.transform(
+        F.filter("r.docs", lambda b: (a["size"] <= b["largest"]) & (b["size"] <= a["largest"])),
+        lambda b: F.struct(F.least(a["doc_id"], b["doc_id"]).alias("a"), F.greatest(a["doc_id"], b["doc_id"]).alias("b")))))
+    return met.select(F.inline(pairs)).distinct()
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -268,7 +275,11 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_colum
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with its own columns."""
+    """One document of each group of near copies, the one with the smallest id, with its own columns.
+
+    Rows with the same id and text are copies too.  Null and empty texts stay.
+    """
+    docs = without_repeats(docs)
     extra = near_copy_groups(docs).where("not kept").select("doc_id")
     return docs.join(stored(extra.distinct(), "extra").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 

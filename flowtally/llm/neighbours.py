@@ -16,7 +16,7 @@ SCALE = 1024
 PIVOTS = 64
 BLOCK_ROWS = 2048  # vectors compared at once; larger cells are split
 QUERY_ROWS = 1024
-LARGEST = 2**31 - 1  # scaled components are limited to this size
+LARGEST = float(2**63)  # a scaled component or a score must be smaller
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -29,15 +29,24 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     """Scaled whole-number vectors as rows; shorter ones are filled up with zeros."""
     values = np.floor(SCALE * column.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
     lengths = pa.compute.list_value_length(column).to_numpy(zero_copy_only=False)
+    if np.abs(values).max(initial=0) >= LARGEST:
+        raise OverflowError("a vector has a component too large for whole-number scores")
     rows = np.zeros((len(column), width), np.int64)
-    rows[np.arange(width) < lengths[:, None]] = np.clip(values, -LARGEST, LARGEST)
+    rows[np.arange(width) < lengths[:, None]] = values
     return rows
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of all rows of ``a`` and ``b``."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64) if largest < 2**53 else a @ b.T
+    """Exact inner products of all rows of ``a`` and ``b``; an error if one doesn't fit into 64 bits."""
+    largest = float(np.abs(a.astype(np.float64)).max(initial=0)) * float(np.abs(b.astype(np.float64)).max(initial=0)) * a.shape[1]
+    if largest < 2**53:
+        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
+    if largest < LARGEST / 2:
+        return a @ b.T
+    exact = a.astype(object) @ b.T.astype(object)
+    if exact.size and max(exact.max(), -exact.min()) >= 2**63:
+        raise OverflowError("two vectors have a score that doesn't fit into 64 bits")
+    return exact.astype(np.int64)
 
 
 def assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -72,8 +81,11 @@ def packed(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def unpack(rows: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = np.frombuffer(b"".join(rows.field(1).to_pylist()), "<i8").reshape(-1, width)
-    return rows.field(0).to_numpy(), vectors
+    """Ids and vectors of packed rows; equal rows, which follow one another, count once."""
+    ids, vectors = rows.field(0).to_numpy(), np.frombuffer(b"".join(rows.field(1).to_pylist()), "<i8").reshape(-1, width)
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)
+    return ids[new], vectors[new]
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -86,7 +98,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     may hold a result, in blocks of bounded size, so a crowded cell is spread over many tasks.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     Vectors that are null or hold a null or non-finite component take no part, and of shorter
-    ones the missing components count as 0.  Other columns are left out.
+    ones the missing components count as 0.  Equal rows count once.  Other columns are left out.
+    Scores are exact; if one doesn't fit into 64 bits, that is an error.
     """
     vectors = whole_vectors(vectors.where(F.col("embedding").isNotNull()))
     chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
@@ -102,6 +115,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     size, radius, queries = np.zeros(len(pivots), np.int64), np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
     for cell, n, distance, asked in summary:
         size[cell], radius[cell], queries[cell] = n, distance, asked
+    lengths = np.linalg.norm(pivots.astype(np.float64), axis=1) + radius
     order = chain(pivots)
     before = np.zeros(len(pivots), np.int64)
     before[order] = np.cumsum(queries[order]) - queries[order]
@@ -121,7 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
             for rows in batch.column(1):
                 ids, asked = unpack(rows.values, width)
                 to_pivot = products(asked, pivots)
-                slack = np.linalg.norm(asked.astype(np.float64), axis=1)[:, None] * radius * (1 + 1e-9) + 1
+                # The second part makes up for rounding where vectors are long.
+                slack = np.linalg.norm(asked.astype(np.float64), axis=1)[:, None] * (radius * (1 + 1e-9) + 1e-12 * lengths) + 1
                 known = np.where(ids[:, None] == pivot_ids, np.iinfo(np.int64).min, to_pivot)
                 floor = np.sort(known, axis=1)[:, -k] if len(pivots) >= k else np.full(len(ids), np.iinfo(np.int64).min)
                 needed = np.flatnonzero(((to_pivot + slack >= floor[:, None]) & (size > 0)).any(axis=0))

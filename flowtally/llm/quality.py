@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowtally.session import read_table, reliable_checkpoint
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+LEAST_WORDS = 10  # in a good document
 WINDOW = 5  # words in the windows looked at for repetition
 SAMPLE_ROWS = 2000  # documents on which rules are timed; they decide the order, not the result
 
@@ -66,7 +67,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 def base_failed() -> Column:
     """Too few words, or more than a fifth of them in repeated windows."""
     m = F.col("measures")
-    return (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
+    return (m["n_words"] < LEAST_WORDS) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
 
 
 def style_rules(text: str = "text") -> dict[str, Column]:

@@ -16,7 +16,7 @@ from flowtally.llm import (chat, components, encoding, grammar, language, line_r
 BYTE_BPE = encoding.tokenizer_path("byte_bpe_50k.json")
 WORD_BPE = encoding.tokenizer_path("word_bpe_49k.json")
 PIECES = encoding.tokenizer_path("piece_bpe_32k.model")
-ODD = ["", " ", "\n", "a  b", "x \n y", "Ünï ▁code\r\n", "<|endoftext|>!", "tab\tand\x1cmore", "it's we'll", "中文 text", "word " * 3000]
+ODD = ["", " ", "\n", "a  b", "x \n y", "Ünï ▁code\r\n", "<|endoftext|>!", "tab\tand\x1cmore", "it's we'll", "中文 text", "İstanbul ΑΣ ª ǅ हिन्दी", "word " * 3000]
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefghij", k=RANDOM.randint(2, 7))) for _ in range(400)]
 
@@ -202,6 +202,24 @@ def test_neighbours_equal_brute_force(spark):
     assert [tuple(r) for r in found] == want
 
 
+def test_large_components_and_repeated_rows(spark):
+    rows = [(0, [1.0, 0.0]), (1, [3000000.0, 0.0]), (2, [4000000.0, 0.0]), (2, [4000000.0, 0.0]), (0, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, F.col("vec_id") == 0, 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 2, 4194304000000), (0, 2, 1, 3145728000000)]
+    for size in (1e300, 1e13):
+        huge = spark.createDataFrame([(0, [size]), (1, [size])], "vec_id long, embedding array<double>")
+        with pytest.raises(Exception, match="too large|64 bits"):
+            neighbours.nearest(huge, F.col("vec_id") == 0).collect()
+
+
+def test_rows_with_the_same_id_and_text_lose_their_passages(spark):
+    passage = "\n".join(prose(10, i) for i in range(8))
+    df = spark.createDataFrame([(5, passage), (5, passage), (7, f"{passage}\nend"), (1, passage)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.text) for r in line_runs.remove_repeated_runs(df).collect())
+    assert found == [(1, passage), (5, ""), (5, ""), (7, "end")]
+
+
 @pytest.mark.parametrize("text", ["<|im_end|>", r"<\|x <\\|y", "plain \\ n", "a\n<|im_start|>b", ""])
 def test_escapes_are_reversible(text):
     assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
