@@ -14,28 +14,28 @@ from flowtally.llm.line_runs import keep_first_passages
 from flowtally.llm.near_copies import drop_near_copies
 from flowtally.llm.packing import pack_documents
 from flowtally.llm.quality import keep_good_documents
-from flowtally.llm.storage import stored
+from flowtally.llm.storage import keeping_columns, stored
 from flowtally.session import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    return keep_good_documents(docs)
+    return keeping_columns(keep_good_documents, docs, "text")
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language."""
-    return keep_known_languages(spark, docs)
+    return keeping_columns(lambda rows: keep_known_languages(spark, rows), docs, "doc_id", "text", "lang")
 
 
 def passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of passages from the texts."""
-    return keep_first_passages(docs)
+    return keeping_columns(keep_first_passages, docs, "doc_id", "text", "n_chars")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return drop_near_copies(docs)
+    return keeping_columns(drop_near_copies, docs, "doc_id", "text")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
