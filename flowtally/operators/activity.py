@@ -96,3 +96,18 @@ def uptime_share(decoded: DataFrame) -> DataFrame:
                  .alias("online_seconds"))
             .withColumn("online_share", F.when(F.col("observed_seconds") > 0,
                                                F.col("online_seconds") / F.col("observed_seconds"))))
+
+
+def category_sales(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category and UTC day: sales, sales without a known price, and revenue.
+
+    Each purchase event sells one piece at the listed price.  Sales are counted per product and
+    day before the catalogue is joined, so a product with many sales costs no more than others.
+    """
+    sold = events.where((F.col("event_type") == "purchase") & F.col("item_id").isNotNull() & F.col("event_ts").isNotNull())
+    sold = sold.groupBy("item_id", F.to_date("event_ts").alias("sale_date")).agg(F.count(F.lit(1)).alias("n"))
+    listed = products.select(F.col("product_id").alias("item_id"), "category", "price")
+    revenue = F.col("price").cast("decimal(20,0)") * F.col("n").cast("decimal(17,0)")
+    return (sold.join(listed, "item_id", "left").groupBy("category", "sale_date")
+            .agg(F.sum("n").alias("sales"), F.coalesce(F.sum(F.when(F.col("price").isNull(), F.col("n"))), F.lit(0)).alias("unpriced"),
+                 F.sum(revenue).cast("decimal(38,0)").alias("revenue_vnd")))

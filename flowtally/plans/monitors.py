@@ -231,6 +231,18 @@ t AS (SELECT CAST(row_number() OVER (ORDER BY purchases DESC, item_id) AS INTEGE
 SELECT rank, item_id, purchases, buyers, pr.name, pr.category FROM t LEFT JOIN products pr ON pr.product_id = t.item_id"""
 
 
+def category_daily_revenue(spark, root):
+    """Sales and revenue per product category and day, from purchase events and catalogue prices."""
+    return activity.category_sales(user_actions(spark, root), read_table(spark, root, "products"))
+
+
+CATEGORY_DAILY_REVENUE_SQL = f"""WITH {_EVENTS}
+SELECT p.category, CAST(event_ts AS DATE) AS sale_date, count(*)::BIGINT AS sales,
+  count(*) FILTER (WHERE p.price IS NULL)::BIGINT AS unpriced, CAST(sum(p.price) AS DECIMAL(38,0)) AS revenue_vnd
+FROM events LEFT JOIN products p ON p.product_id = item_id
+WHERE event_type = 'purchase' AND item_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL"""
+
+
 def daily_active_users_approx(spark, root, rsd: float = 0.01):
     """Events and an estimate of distinct active users per UTC day of the user-event stream."""
     events = user_actions(spark, root).where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())

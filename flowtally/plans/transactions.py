@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions import money, timefields
+from flowtally.operators import tables
 from flowtally.operators import transactions as tx
 from flowtally.session import read_table, use_utc, work_dir
 
@@ -386,8 +387,14 @@ def amount_percentiles_approx(spark: SparkSession, root: str, accuracy: int = 10
                                   for i, name in enumerate(["p50", "p90", "p99"])]))
 
 
-# Jobs without an exact statement: their results are estimates checked against error bounds.
-EXTRA_JOBS = ["merchant_distinct_users_approx", "amount_percentiles_approx"]
+def partition_sizes(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
+    """Rows per part when the transaction messages are dealt over some parts for parallel work."""
+    return tables.partition_sizes(raw_transactions(spark, root), parts)
+
+
+# Jobs without an exact statement: their results are estimates checked against error bounds, or
+# leave open which rows go where.
+EXTRA_JOBS = ["partition_sizes", "merchant_distinct_users_approx", "amount_percentiles_approx"]
 
 
 def merchant_key_skew(spark: SparkSession, root: str, hot_share: float = 0.01) -> DataFrame:
