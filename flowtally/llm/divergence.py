@@ -232,7 +232,8 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_t
     An empty table gives no rows, a source without terms only pairs.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    terms = stored(frequent_terms(docs, least_documents), "terms")
+    # Every part keeps few terms; together they fill fewer files.
+    terms = stored(frequent_terms(docs, least_documents).hint("rebalance"), "terms")
     totals = stored(source_totals(docs, terms).withColumn("blocks", F.greatest(F.lit(1), F.ceil(F.col("terms") / TERMS_AT_ONCE))), "totals")
     shares = (terms.select("lang", "term", F.col("count").alias("lang_count"), F.inline("sources"))
               .join(bounded_broadcast(totals, MAX_GROUPS), ["lang", "source"])
