@@ -27,7 +27,7 @@ LEAST_DOCUMENTS = 30  # of its language that a term must occur in
 PRIOR = 5  # added to every count, so that a rare term isn't taken for a difference
 TOP_TERMS = 50
 TERMS_AT_ONCE = 2000  # compared between all sources in one step
-SLICE_BYTES = 4_000_000  # text counted at once
+SLICE_BYTES = 2_000_000  # text counted at once
 MERGED_AT_ONCE = 250_000  # counts of terms that a task gathers before it adds them up
 MAX_GROUPS = 100_000  # sources by language whose totals are sent to every task
 # Terms are runs of letters; every character outside ASCII counts as a letter.

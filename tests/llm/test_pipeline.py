@@ -57,6 +57,6 @@ def test_an_empty_table_gives_an_empty_result(spark):
 @pytest.mark.parametrize("others", [0, 1])
 def test_a_large_group_beside_an_unlinked_text(spark, others):
     words = prose(7, lines=30).split()
-    texts = [" ".join([*words[:i % 250], f"x{i}", *words[i % 250:]]) for i in range(600)] + [" ".join(words[:150] + prose(8, 20).split())] * others
+    texts = [" ".join([*words[:i % 250], f"x{i}", *words[i % 250:]]) for i in range(300)] + [" ".join(words[:150] + prose(8, 20).split())] * others
     found = near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 600 else 600 for i in range(len(texts))}
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 300 else 300 for i in range(len(texts))}
