@@ -14,9 +14,12 @@ from flowtally.session import read_table
 
 SCALE = 1024
 PIVOTS = 64
-BLOCK_ROWS = 2048  # vectors compared at once; larger cells are split
-QUERY_ROWS = 1024
+SAMPLE_ROWS = 16_384  # vectors that give every query a score to reach; all others are compared with it
+BLOCK_ROWS = 8192  # larger cells are split
+QUERY_ROWS = 4096
+COMPARED_AT_ONCE = 512  # queries, so that the scores of a block take little memory
 LARGEST = float(2**63)  # a scaled component or a score must be smaller
+LEAST = -2**63
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
@@ -37,20 +40,56 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of all rows of ``a`` and ``b``; an error if one doesn't fit into 64 bits."""
-    largest = float(np.abs(a.astype(np.float64)).max(initial=0)) * float(np.abs(b.astype(np.float64)).max(initial=0)) * a.shape[1]
-    if largest < 2**53:
-        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    if largest < LARGEST / 2:
-        return a @ b.T
+    """Exact inner products of all rows of ``a`` and ``b``; an error if one doesn't fit into 64 bits.
+
+    They are whole numbers in the smallest type that holds every partial sum.  None of those
+    exceeds the product of the two lengths.
+    """
+    a_long, b_long = (np.sqrt(np.square(rows, dtype=np.float64).sum(axis=1).max(initial=0)) for rows in (a, b))
+    longest = a_long * b_long * (1 + 1e-9)
+    for kind, limit in ((np.float32, 2**24), (np.float64, 2**53)):
+        if longest < limit:
+            return a.astype(kind) @ b.T.astype(kind)
+    if longest < LARGEST / 2:
+        return a.astype(np.int64) @ b.T.astype(np.int64)
     exact = a.astype(object) @ b.T.astype(object)
     if exact.size and max(exact.max(), -exact.min()) >= 2**63:
         raise OverflowError("two vectors have a score that doesn't fit into 64 bits")
     return exact.astype(np.int64)
 
 
-def assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Each vector with its nearest pivot's number and distance, and packed as bytes."""
+def scores_to_reach(ids: np.ndarray, asked: np.ndarray, known: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th highest score of each query among the sampled vectors other than itself."""
+    if len(known) < k:
+        return np.full(len(ids), LEAST)
+    reached = []
+    for i in range(0, len(ids), COMPARED_AT_ONCE):
+        scores = products(asked[i:i + COMPARED_AT_ONCE], sample)
+        scores[ids[i:i + COMPARED_AT_ONCE, None] == known] = LEAST
+        reached.append(np.partition(scores, -k, axis=1)[:, -k].astype(np.int64))
+    return np.concatenate(reached)
+
+
+def best_of_block(ids: np.ndarray, asked: np.ndarray, floor: np.ndarray, known: np.ndarray, data: np.ndarray,
+                  k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best vectors of a block, as far as they reach its ``floor``."""
+    for i in range(0, len(ids), COMPARED_AT_ONCE):
+        part = slice(i, i + COMPARED_AT_ONCE)
+        scores = products(asked[part], data)
+        query, other = np.nonzero(scores >= floor[part, None].astype(scores.dtype))
+        differs = ids[part][query] != known[other]
+        query, other = query[differs], other[differs]
+        found = scores[query, other].astype(np.int64)
+        best = np.lexsort((known[other], -found, query))
+        nth = np.arange(len(best)) - np.searchsorted(query[best], query[best])
+        best = best[nth < k]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[part][query[best]]), pa.array(known[other[best]]), pa.array(found[best])],
+            names=["query_id", "vec_id", "score"])
+
+
+def assign_cells(vectors: DataFrame, pivots: np.ndarray, kind: str) -> DataFrame:
+    """Each vector with its nearest pivot's number and distance, and packed as numbers of ``kind``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = pivots.astype(np.float64)
@@ -60,7 +99,7 @@ def assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             distance = np.linalg.norm(rows - centres[cell], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(cell, pa.int32()), pa.array(distance),
-                 pa.array([r.tobytes() for r in rows.astype("<i8")], pa.binary())],
+                 pa.array([r.tobytes() for r in rows.astype(kind)], pa.binary())],
                 names=["vec_id", "cell", "distance", "vector"])
 
     return vectors.mapInArrow(assign, "vec_id long, cell int, distance double, vector binary")
@@ -80,9 +119,9 @@ def packed(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("rows"))
 
 
-def unpack(rows: pa.StructArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def unpack(rows: pa.StructArray, width: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids and vectors of packed rows; equal rows, which follow one another, count once."""
-    ids, vectors = rows.field(0).to_numpy(), np.frombuffer(b"".join(rows.field(1).to_pylist()), "<i8").reshape(-1, width)
+    ids, vectors = rows.field(0).to_numpy(), np.frombuffer(b"".join(rows.field(1).to_pylist()), kind).reshape(-1, width)
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (vectors[1:] != vectors[:-1]).any(axis=1)
     return ids[new], vectors[new]
@@ -92,9 +131,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` other vectors with the highest inner product for each query row, exactly.
 
     Vectors (``vec_id``, ``embedding``) are scaled by 1,024 and rounded down.  Each belongs to
-    the cell of its nearest pivot.  The cells' sizes and radii, and the pivots themselves, give
-    every query a score that its last result reaches at least, and each cell a score that it
-    can't exceed.  Queries of nearby cells form groups; a group receives only the cells that
+    the cell of its nearest pivot.  A bounded sample gives every query a score that its last
+    result reaches at least, and the cells' radii give each cell a score that it can't exceed.  Queries of nearby cells form groups; a group receives only the cells that
     may hold a result, in blocks of bounded size, so a crowded cell is spread over many tasks.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
     Vectors that are null or hold a null or non-finite component take no part, and of shorter
@@ -102,15 +140,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     Scores are exact; if one doesn't fit into 64 bits, that is an error.
     """
     vectors = whole_vectors(vectors.where(F.col("embedding").isNotNull()))
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    width = max(1, vectors.agg(F.max(F.size("embedding"))).first()[0] or 0)
-    pivot_ids = np.array([row["vec_id"] for row in chosen], np.int64)
-    pivots = matrix(pa.array([row["embedding"] for row in chosen], pa.list_(pa.float64())), width)
-    result = "query_id long, vec_id long, score long"
-    if not len(pivots):
+    count, width, largest = vectors.agg(
+        F.count("*"), F.max(F.size("embedding")),
+        F.max(F.greatest(F.abs(F.array_max("embedding")), F.abs(F.array_min("embedding"))))).first()
+    if not count:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width, kind = max(1, width), "<i2" if (largest or 0) * SCALE < 2**15 - 1 else "<i8"
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, count // (2 * SAMPLE_ROWS)))) == 0
+    chosen = vectors.where(share).orderBy(F.xxhash64("vec_id", F.lit(2)), "vec_id").limit(SAMPLE_ROWS).toArrow()
+    sample = matrix(chosen["embedding"].combine_chunks(), width)
+    sample_ids = chosen["vec_id"].to_numpy()
+    # Equal rows count once, or the score to reach would be too high.
+    first = np.sort(np.unique(np.column_stack([sample_ids, sample]), axis=0, return_index=True)[1])
+    sample_ids, sample = sample_ids[first], sample[first].astype(kind)
+    pivots = sample[:PIVOTS].astype(np.int64)
+    result = "query_id long, vec_id long, score long"
 
-    cells = stored(assign_cells(vectors, pivots), "cells")
+    cells = stored(assign_cells(vectors, pivots, kind), "cells")
     summary = cells.groupBy("cell").agg(F.count("*"), F.max("distance"), F.count_if(is_query)).collect()
     size, radius, queries = np.zeros(len(pivots), np.int64), np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
     for cell, n, distance, asked in summary:
@@ -133,12 +179,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         """Send each group of queries to the blocks that may hold one of its results."""
         for batch in batches:
             for rows in batch.column(1):
-                ids, asked = unpack(rows.values, width)
-                to_pivot = products(asked, pivots)
+                ids, asked = unpack(rows.values, width, kind)
+                to_pivot = products(asked, pivots).astype(np.float64)
                 # The second part makes up for rounding where vectors are long.
                 slack = np.linalg.norm(asked.astype(np.float64), axis=1)[:, None] * (radius * (1 + 1e-9) + 1e-12 * lengths) + 1
-                known = np.where(ids[:, None] == pivot_ids, np.iinfo(np.int64).min, to_pivot)
-                floor = np.sort(known, axis=1)[:, -k] if len(pivots) >= k else np.full(len(ids), np.iinfo(np.int64).min)
+                floor = scores_to_reach(ids, asked, sample_ids, sample, k)
                 needed = np.flatnonzero(((to_pivot + slack >= floor[:, None]) & (size > 0)).any(axis=0))
                 cell = np.repeat(needed, blocks[needed])
                 block = np.concatenate([np.arange(blocks[c]) for c in needed])
@@ -151,20 +196,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         for batch in batches:
             for rows, ids, asked, floor in zip(*batch.columns):
                 ids, floor = np.frombuffer(ids.as_py(), "<i8"), np.frombuffer(floor.as_py(), "<i8")
-                known, data = unpack(rows.values, width)
-                scores = products(np.frombuffer(asked.as_py(), "<i8").reshape(-1, width), data)
-                least = np.iinfo(np.int64).min
-                scores[ids[:, None] == known] = least
-                if len(known) > k:
-                    floor = np.maximum(floor, np.partition(scores, -k, axis=1)[:, -k])
-                query, other = np.nonzero((scores >= floor[:, None]) & (scores > least))
-                found = scores[query, other]
-                best = np.lexsort((known[other], -found, query))
-                nth = np.arange(len(best)) - np.searchsorted(query[best], query[best])
-                best = best[nth < k]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[query[best]]), pa.array(known[other[best]]), pa.array(found[best])],
-                    names=["query_id", "vec_id", "score"])
+                known, data = unpack(rows.values, width, kind)
+                asked = np.frombuffer(asked.as_py(), kind).reshape(-1, width)
+                yield from best_of_block(ids, asked, floor, known, data, k)
 
     asked = groups.mapInArrow(reach, "cell int, block int, ids binary, asked binary, floor binary")
     found = data.join(asked, ["cell", "block"]).select("rows", "ids", "asked", "floor").mapInArrow(solve, result)

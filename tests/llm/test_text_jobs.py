@@ -186,7 +186,21 @@ def test_components_of_long_chains(spark):
     assert found == {i: 0 if i <= 30 else 31 for i in range(61)}
 
 
-def test_neighbours_equal_brute_force(spark):
+def test_sampled_vectors_bound_the_results():
+    rng = np.random.default_rng(4)
+    vectors, ids = np.floor(1024 * rng.uniform(-0.1, 0.1, (3000, 64))).astype("<i2"), np.arange(3000)
+    floor = neighbours.scores_to_reach(ids[:600], vectors[:600], ids[::2], vectors[::2], 10)
+    scores = vectors[:600].astype(int) @ vectors.T.astype(int)
+    scores[ids[:600], ids[:600]] = neighbours.LEAST
+    assert (floor == np.sort(scores[:, ::2], axis=1)[:, -10]).all()
+    # Few vectors are left to be ranked, and no result is lost.
+    assert 10 <= (scores >= floor[:, None]).sum(axis=1).min() and (scores >= floor[:, None]).mean() < 0.01
+
+
+@pytest.mark.parametrize("sampled,block", [(neighbours.SAMPLE_ROWS, neighbours.BLOCK_ROWS), (16, 8)])
+def test_neighbours_equal_brute_force(spark, monkeypatch, sampled, block):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", sampled)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=6).tolist()) for i in range(150)] + [(i, [0.5] * 6) for i in range(150, 190)]
     odd = [(200, None), (201, [1.0, None]), (202, [float("nan")] * 6), (203, [float("inf")] * 6), (204, [1.0])]
