@@ -185,6 +185,35 @@ def load_encoder(path: str, keep_space: bool = False) -> PieceEncoder:
     return PieceEncoder(encode, split_on_spaces, SPACED_PIECES)
 
 
+@functools.lru_cache(maxsize=4)
+def load_step_encoder(path: str) -> PieceEncoder:
+    """Like ``load_encoder`` with ``keep_space``, but texts become steps from one token end to the next.
+
+    A step is 256 times its characters plus its tokens.  It has several tokens if they share a
+    character, and none for text that the vocabulary drops.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def steps(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        whole = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(whole.word_ids, np.int64)
+        starts, ends = np.array(whole.offsets, np.int64).reshape(-1, 2).T
+        last = np.append(owners[1:] != owners[:-1], True)[:len(owners)]
+        at = np.flatnonzero(last | (np.append(starts[1:], 0)[:len(starts)] >= ends))
+        tokens, owners = np.diff(at + 1, prepend=0), owners[at]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.where(last[at], lengths[owners], ends[at])
+        silent = np.flatnonzero(np.bincount(owners, minlength=len(pieces)) == 0)
+        place = np.searchsorted(owners, silent)
+        owners, tokens, ends = (np.insert(a, place, b) for a, b in ((owners, silent), (tokens, 0), (ends, lengths[silent])))
+        before = np.where(np.diff(owners, prepend=-1) > 0, 0, np.roll(ends, 1))
+        return ((ends - before) * 256 + tokens).astype(np.uint32), np.bincount(owners, minlength=len(pieces))
+
+    return PieceEncoder(steps, split_on_spaces, SPACED_PIECES)
+
+
 def id_bytes(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
     """One binary value per stretch of ``ids``: its ids as little-endian unsigned 32-bit integers."""
     offsets = pa.py_buffer((edges * 4).astype(np.int32))

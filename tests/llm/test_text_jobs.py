@@ -46,6 +46,21 @@ def test_prefix_counts_equal_the_library(spark):
                 assert tokens == len(tokenizer.encode(text[:chars], add_special_tokens=False).ids)
 
 
+def test_prefixes_end_with_any_token(spark):
+    # Made up: texts without white space, one with characters of several tokens each.
+    texts = ["".join(RANDOM.choices("abcdefgh0123456789+/", k=3000)), "数据处理🙂𓀀" * 300, "a   b\n\n   don't,stop"]
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    table = token_counts.prefix_token_counts(documents(spark, texts), BYTE_BPE).withColumn("fits", token_counts.chars_within(500))
+    for row in table.collect():
+        text = texts[row.doc_id]
+        whole = tokenizer.encode(text, add_special_tokens=False)
+        ends = {end for (_, end), (start, _) in zip(whole.offsets, [*whole.offsets[1:], (len(text), 0)]) if start >= end}
+        assert set(row.prefix_chars) == ends | {0} and row.prefix_chars[-1] == len(text)
+        for chars, tokens in list(zip(row.prefix_chars, row.prefix_tokens))[::7]:
+            assert tokens == len(tokenizer.encode(text[:chars], add_special_tokens=False).ids)
+        assert 0 < row.fits and 495 < len(tokenizer.encode(text[:row.fits], add_special_tokens=False).ids) <= 500 or row.fits == len(text)
+
+
 def test_packing_places_every_id_once(spark):
     texts = [None, *ODD, *(prose(n, n) for n in range(10, 900, 40))]
     tokenizer = Tokenizer.from_file(BYTE_BPE)
