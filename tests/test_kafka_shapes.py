@@ -86,6 +86,17 @@ def test_publish_respects_the_rate_limit(spark, tmp_path):
     assert elapsed >= 2.0
 
 
+def test_many_messages_are_published_in_turns(spark, tmp_path, monkeypatch):
+    from flowtally.sinks import topics
+    monkeypatch.setattr(topics, "TASK_MESSAGES", 5)
+    messages = spark.range(0, 60, 1, 6).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("value"))
+    topics.publish(messages, "turns", folder=str(tmp_path), max_per_second=1000, tasks=2)
+    published = topics.read_topic_folder(spark, str(tmp_path), "turns")
+    assert sorted(int(r.value) for r in published.collect()) == list(range(60))
+    # Each task writes a file of its own.
+    assert published.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 10
+
+
 def test_no_second_exceeds_the_limit():
     import time
 
