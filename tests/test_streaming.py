@@ -247,3 +247,23 @@ def test_sender_paces_requests(spark, work):
     senders.send_bodies(bodies, f"file://{work}/paced", max_requests_per_second=4, max_parallel=1)
     assert time.monotonic() - start >= 1.75
     assert len(os.listdir(f"{work}/paced")) == 8
+
+
+def test_many_bodies_are_sent_in_turns(spark, work, monkeypatch):
+    from pyspark import TaskContext
+
+    from flowtally.sinks import senders
+
+    def note_task(endpoint, timeout):
+        def note(batch_id, body, offsets):
+            with open(f"{work}/task-{TaskContext.get().taskAttemptId()}", "a") as sent:
+                sent.write(batch_id + "\n")
+        return note
+
+    monkeypatch.setattr(senders, "TASK_BODIES", 3)
+    monkeypatch.setattr(senders, "make_sender", note_task)
+    bodies = spark.range(24).selectExpr("string(id) batch_id", "'{}' body", "array(id) offsets")
+    senders.send_bodies(bodies, "noted", max_requests_per_second=float("inf"), max_parallel=2)
+    tasks = [open(os.path.join(work, f)).read().split() for f in os.listdir(work) if f.startswith("task-")]
+    assert sorted(int(i) for task in tasks for i in task) == list(range(24))
+    assert max(map(len, tasks)) <= 4
