@@ -160,6 +160,11 @@ def test_merchant_segments_cover_merchants(spark, root):
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
 
 
+def test_merchant_profiles_are_computed_once(spark, root):
+    seg = models.merchant_segments_kmeans(spark, root, k=3)
+    assert "Aggregate" not in seg._jdf.queryExecution().toString()
+
+
 def test_quarantine_and_valid_rows_cover_every_message(spark, any_root):
     from flowtally.session import work_dir
     rows = tx.quarantine_reasons(tx.enrich(transactions.raw_transactions(spark, any_root)))
