@@ -8,6 +8,7 @@ this several times faster than encoding every text from scratch, with the same i
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -23,7 +24,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 SPACED_PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 BARE_PIECES = re.compile(f"[^{SPACE}]+").findall
 
-MAX_KNOWN = 1_200_000  # distinct pieces remembered by a worker, about 240 MB
+MAX_KNOWN = 1_200_000  # distinct pieces remembered by a worker, about 60 MB
 LEARNT_AT_ONCE = 50_000  # the library's results take a kilobyte for each piece
 SLICE_BYTES = 12_000_000  # text encoded at once, so that long texts don't pile up
 
@@ -33,19 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Numbering(dict):
-    """Numbers pieces in order of appearance and lists those that are new."""
-
-    def __init__(self):
-        self.new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        self.new.append(piece)
-        return number
-
-
-def split_on_spaces(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, list[str], np.ndarray]:
+def split_on_spaces(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, pa.Array, np.ndarray]:
     """Cut texts before single spaces and line ends.
 
     Returns the cut texts; for all cut pieces in a row, their index into the distinct pieces;
@@ -61,19 +50,23 @@ def split_on_spaces(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, list[str
     starts = pc.binary_length(pc.list_element(cut, 0)).to_numpy(zero_copy_only=False)
     blank[edges[:-1][starts == 0]] = False
     unsure = np.add.reduceat(blank, edges[:-1]) > 0
-    return cut, index, [w if w[:1] == "\n" else " " + w for w in distinct], unsure
+    return cut, index, pa.array([w if w[:1] == "\n" else " " + w for w in distinct], pa.string()), unsure
 
 
-def split_on_white_space(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, list[str], np.ndarray]:
+def split_on_white_space(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, pa.Array, np.ndarray]:
     """Cut texts at white space and drop it; returns what ``split_on_spaces`` does."""
     cut = pc.utf8_split_whitespace(texts)
     words = cut.flatten().dictionary_encode()
     unsure = pc.match_substring_regex(texts, "[\x1c-\x1f]").to_numpy(zero_copy_only=False)
-    return cut, words.indices.to_numpy(), words.dictionary.to_pylist(), unsure
+    return cut, words.indices.to_numpy(), words.dictionary, unsure
 
 
 class PieceEncoder:
-    """Encodes texts as a concatenation of separately encoded, remembered pieces."""
+    """Encodes texts as a concatenation of separately encoded, remembered pieces.
+
+    Known pieces stand in an Arrow array, in the order of their numbers: a dictionary of Python
+    strings would take several times the memory.
+    """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  split: Callable, exact_split: Callable[[str], list[str]], max_known: int = MAX_KNOWN):
@@ -82,40 +75,51 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers = _Numbering()
+        self._known = pa.array([], pa.large_string())
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
         self._chars = np.empty(0, np.int64)
 
-    def _number(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
-
-    def _learn(self) -> None:
-        new, self._numbers.new = self._numbers.new, []
-        if new:
-            parts = [self._encode(new[i:i + LEARNT_AT_ONCE]) for i in range(0, len(new), LEARNT_AT_ONCE)]
-            counts = np.concatenate([counts for _, counts in parts])
-            self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-            self._chars = np.concatenate([self._chars, np.fromiter(map(len, new), np.int64, len(new))])
+    def _number(self, pieces: pa.Array) -> np.ndarray:
+        """The numbers of pieces; new ones are learnt first."""
+        pieces = pieces.cast(pa.large_string()).dictionary_encode()
+        distinct, numbers = pieces.dictionary, np.full(len(pieces.dictionary), -1)
+        # Looking for known pieces among these is quicker than the other way, which would index all known ones.
+        places = pc.index_in(self._known, value_set=distinct)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        if len(new):
+            self._learn(distinct.take(pa.array(new)))
+        return numbers[pieces.indices.to_numpy()]
+
+    def _learn(self, new: pa.Array) -> None:
+        parts = [self._encode(new[i:i + LEARNT_AT_ONCE].to_pylist()) for i in range(0, len(new), LEARNT_AT_ONCE)]
+        counts = np.concatenate([counts for _, counts in parts])
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+        self._chars = np.concatenate([self._chars, pc.utf8_length(new).to_numpy()])
+        self._known = pa.concat_arrays([self._known, new])
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all pieces in a row, and the offset of each text in them."""
-        if len(self._numbers) > self._max_known:
+        if len(self._known) > self._max_known:
             self._forget()
         cut, index, distinct, unsure = self._split(texts)
-        numbers = self._number(distinct)[index]
         edges = cut.offsets.to_numpy().astype(np.int64) - cut.offsets[0].as_py()
         filled = np.flatnonzero(np.diff(edges))
-        first = cut.filter(pa.array(np.diff(edges) > 0))
-        numbers[edges[filled]] = self._number(pc.list_element(first, 0).to_pylist() if len(first) else [])
-        if unsure.any():
+        first = pc.list_element(cut.filter(pa.array(np.diff(edges) > 0)), 0) if len(filled) else distinct[:0]
+        exact = [self._exact_split(texts[i].as_py()) for i in np.flatnonzero(unsure)]
+        exact_edges = np.cumsum([0, *map(len, exact)])
+        known = self._number(pa.concat_arrays([distinct, first, pa.array(itertools.chain(*exact), distinct.type)]))
+        numbers = known[index]
+        numbers[edges[filled]] = known[len(distinct):len(distinct) + len(first)]
+        if exact:
             parts = np.split(numbers, edges[1:-1])
-            for i in np.flatnonzero(unsure):
-                parts[i] = self._number(self._exact_split(texts[i].as_py()))
+            for i, start, stop in zip(np.flatnonzero(unsure), exact_edges, exact_edges[1:]):
+                parts[i] = known[len(distinct) + len(first):][start:stop]
             numbers = np.concatenate(parts)
             edges = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        self._learn()
         return numbers, edges
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

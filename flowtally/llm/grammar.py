@@ -28,6 +28,7 @@ PAIRS_PER_PASS = 16_384
 LEAST_COUNT = 8  # a rule takes three values, so rarer pairs save next to nothing
 MAX_SHARDS = 1_000_000  # whose places are sent to every task
 FEW_PLACES = 600_000  # fewer places are looked at exactly
+COUNTED_AT_ONCE = 1_000_000  # places, since counting takes a wider copy of them
 LEAST_USES = 4  # a rule used less often, since its pairs overlap others, takes more than it saves
 
 
@@ -37,20 +38,27 @@ def frequent_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     Returns the pairs as 64-bit keys; where they occur; which one does; and for every place if its
     pair may occur ``LEAST_COUNT`` times.
     """
-    bucket = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
-    sizes = np.bincount(bucket, minlength=1 << 20)
+    bucket = left * np.uint32(0x9E3779B1)
+    bucket ^= right * np.uint32(0x85EBCA6B)
+    bucket >>= np.uint32(12)
+    sizes = np.zeros(1 << 20, np.int64)
+    for start in range(0, len(bucket), COUNTED_AT_ONCE):
+        sizes += np.bincount(bucket[start:start + COUNTED_AT_ONCE], minlength=1 << 20)
     floor = max(LEAST_COUNT, int(np.partition(sizes, -PAIRS_PER_PASS)[-PAIRS_PER_PASS]))
-    grade = ((sizes >= LEAST_COUNT).view(np.uint8) + (sizes >= floor))[bucket]
+    grade = np.take((sizes >= LEAST_COUNT).view(np.uint8) + (sizes >= floor), bucket)
     largest = np.flatnonzero(grade == 2)
-    keys, bucket_of = left[largest].astype(np.uint64) << np.uint64(32) | right[largest], bucket[largest]
+    bucket_of = bucket[largest]
+    del bucket
     # Of the pairs that share a bucket, the one that comes last is taken: most likely the most frequent.
-    pairs = np.zeros(1 << 20, np.uint64)
-    pairs[bucket_of] = keys
-    taken = keys == pairs[bucket_of]
+    last = np.zeros(1 << 20, np.int64)
+    last[bucket_of] = largest
+    taken = left[largest] == left[last][bucket_of]
+    taken &= right[largest] == right[last][bucket_of]
     largest, bucket_of = largest[taken], bucket_of[taken]
     frequent = np.bincount(bucket_of, minlength=1 << 20) >= floor
     chosen = frequent[bucket_of]
-    return pairs[frequent], largest[chosen], (np.cumsum(frequent) - 1)[bucket_of[chosen]], grade != 0
+    pairs = left[last[frequent]].astype(np.uint64) << np.uint64(32) | right[last[frequent]]
+    return pairs, largest[chosen], (np.cumsum(frequent) - 1)[bucket_of[chosen]], grade != 0
 
 
 def remaining_pairs(left: np.ndarray, right: np.ndarray,
@@ -69,6 +77,42 @@ def remaining_pairs(left: np.ndarray, right: np.ndarray,
     return pairs[frequent], np.flatnonzero(chosen), (np.cumsum(frequent) - 1)[which[chosen]], stay
 
 
+def replace_pairs(symbols: np.ndarray, due: np.ndarray, rules: np.ndarray, lengths: np.ndarray,
+                  first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+    """One pass of ``compress``: the new values of the first four arguments, or None if no pair is left."""
+    places = np.flatnonzero(due[:-1])
+    if not len(places):
+        return None
+    everywhere = len(places) == len(symbols) - 1
+    left, right = (symbols[:-1], symbols[1:]) if everywhere else (symbols[places], symbols[places + 1])
+    pairs = ()
+    if len(places) > FEW_PLACES:
+        pairs, chosen, which, stay = frequent_pairs(left, right)
+    if not len(pairs):  # few places are left, or pairs only seem frequent since they share a bucket
+        pairs, chosen, which, stay = remaining_pairs(left, right, places)
+    if not len(chosen):
+        return None
+    due[places] = stay
+    places = places[chosen]
+    index = np.arange(len(places))
+    run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, index, 0))
+    free = (index - run_starts) % 2 == 0
+    places, which = places[free], which[free]
+    uses = np.bincount(which, minlength=len(pairs))
+    worth = uses >= min(LEAST_USES, uses.max())
+    pairs, places, which = pairs[worth], places[worth[which]], (np.cumsum(worth) - 1)[which[worth[which]]]
+    new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+    symbols[places] = first_rule + len(rules) + which
+    known = np.where(new < first_rule, 1, 0)
+    older = new >= first_rule
+    known[older] = lengths[new[older] - first_rule]
+    due[places] = due[places - 1] = True
+    left_over = np.ones(len(symbols), bool)
+    left_over[places + 1] = False
+    return (symbols[left_over], due[left_over], np.concatenate([rules, new]),
+            np.concatenate([lengths, known.sum(axis=1)]))
+
+
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by nonterminals, until no pair occurs ``LEAST_COUNT`` times.
 
@@ -81,36 +125,8 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
     """
     symbols, due = ids.astype(np.uint32), np.ones(len(ids), bool)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.int64)
-    while len(places := np.flatnonzero(due[:-1])):
-        everywhere = len(places) == len(symbols) - 1
-        left, right = (symbols[:-1], symbols[1:]) if everywhere else (symbols[places], symbols[places + 1])
-        pairs = ()
-        if len(places) > FEW_PLACES:
-            pairs, chosen, which, stay = frequent_pairs(left, right)
-        if not len(pairs):  # few places are left, or pairs only seem frequent since they share a bucket
-            pairs, chosen, which, stay = remaining_pairs(left, right, places)
-        if not len(chosen):
-            break
-        due[places] = stay
-        places = places[chosen]
-        index = np.arange(len(places))
-        run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, index, 0))
-        free = (index - run_starts) % 2 == 0
-        places, which = places[free], which[free]
-        uses = np.bincount(which, minlength=len(pairs))
-        worth = uses >= min(LEAST_USES, uses.max())
-        pairs, places, which = pairs[worth], places[worth[which]], (np.cumsum(worth) - 1)[which[worth[which]]]
-        new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[places] = first_rule + len(rules) + which
-        rules = np.concatenate([rules, new])
-        known = np.where(new < first_rule, 1, 0)
-        older = new >= first_rule
-        known[older] = lengths[new[older] - first_rule]
-        lengths = np.concatenate([lengths, known.sum(axis=1)])
-        due[places] = due[places - 1] = True
-        left_over = np.ones(len(symbols), bool)
-        left_over[places + 1] = False
-        symbols, due = symbols[left_over], due[left_over]
+    while shorter := replace_pairs(symbols, due, rules, lengths, first_rule):
+        symbols, due, rules, lengths = shorter
     return symbols, rules, lengths
 
 
@@ -162,6 +178,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, id_column: str =
         for shard, (rows, texts) in enumerate(text_slices(batches)):
             ids, edges = encoder.encode(texts)
             ids = np.insert(ids, edges[1:], END_ID)
+            pa.default_memory_pool().release_unused()  # the pieces of the texts, before the pairs take as much
             first_rule = int(ids.max()) + 1
             symbols, rules, lengths = compress(ids, first_rule)
             doc_ids = rows.column(0).to_numpy(zero_copy_only=False).astype("<i8")

@@ -28,7 +28,7 @@ BREAKS = re.compile(f"[^{MARK}]{MARK}|.\n|\n.", re.DOTALL)
 PIECES = re.compile(f"\n|[ {MARK}]*[^ \n{MARK}]+|[ {MARK}]+").findall
 
 
-def split_texts(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, list[str], np.ndarray]:
+def split_texts(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, pa.Array, np.ndarray]:
     """As ``split_on_spaces``, where the mark inside a text counts as a space too."""
     cut, index, distinct, unsure = split_on_spaces(texts)
     return cut, index, distinct, unsure | pa.compute.match_substring(texts, MARK).to_numpy(zero_copy_only=False)

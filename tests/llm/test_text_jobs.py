@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -85,6 +87,25 @@ def test_stored_ids_come_back(spark, tmp_path):
         start += len(ids)
 
 
+def test_known_pieces_take_little_memory():
+    words, per_slice = 100_000, 10_000
+
+    def encode(pieces):
+        return np.array([int(p) for p in pieces if p], np.uint32), np.array([len(p) > 0 for p in pieces], int)
+
+    encoder = encoding.PieceEncoder(encode, encoding.split_on_white_space, str.split)
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    for start in [*range(0, words, per_slice), 0]:
+        numbers = list(range(start, start + per_slice))
+        ids, edges = encoder.encode(pa.array([" ".join(map(str, numbers)), "", "7 7\x1c8"]))
+        assert ids.tolist() == [*numbers, 7, 7, 8] and edges.tolist() == [0, per_slice, per_slice, per_slice + 3]
+    del numbers, ids, edges
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * words
+
+
 def test_grammar_reads_any_stretch():
     ids = np.array([1, 2, 3, 1, 2, 3, 3, 3, 3] * 200, np.uint32)
     symbols, rules, lengths = grammar.compress(ids, 10)
