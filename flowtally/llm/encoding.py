@@ -94,7 +94,8 @@ class PieceEncoder:
         return numbers[pieces.indices.to_numpy()]
 
     def _learn(self, new: pa.Array) -> None:
-        parts = [self._encode(new[i:i + LEARNT_AT_ONCE].to_pylist()) for i in range(0, len(new), LEARNT_AT_ONCE)]
+        parts = [self._encode(new[i:i + LEARNT_AT_ONCE].to_numpy(zero_copy_only=False).tolist())
+                 for i in range(0, len(new), LEARNT_AT_ONCE)]
         counts = np.concatenate([counts for _, counts in parts])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
