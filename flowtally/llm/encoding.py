@@ -24,7 +24,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 SPACED_PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
 BARE_PIECES = re.compile(f"[^{SPACE}]+").findall
 
-MAX_KNOWN = 1_200_000  # distinct pieces remembered by a worker, about 60 MB
+MAX_KNOWN = 2_400_000  # distinct pieces remembered by a worker, about 120 MB
 LEARNT_AT_ONCE = 50_000  # the library's results take a kilobyte for each piece
 SLICE_BYTES = 12_000_000  # text encoded at once, so that long texts don't pile up
 
@@ -140,27 +140,45 @@ class PieceEncoder:
 def word_ends_encoder(tokenizer: Tokenizer, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Callable:
     """A faster ``encode`` for vocabularies that drop white space and mark the last token of a word.
 
-    Plain words are encoded as one text, which is quicker than a list, and told apart by the marks.
-    All other pieces, and words that turn out to have several marks, are left to ``encode``.
+    Pieces are encoded as one text, which is quicker than a list.  Plain words are told apart by the
+    marks, all others by a rare word between them.  Where that fails, since words turn out to have
+    several marks or a piece holds the rare word, the pieces are left to ``encode``.
     """
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     if not suffix:
         return encode
+
+    def encode_text(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     last = np.zeros(tokenizer.get_vocab_size(), bool)
     last[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    words = (tokenizer.id_to_token(int(number)).removesuffix(suffix) for number in np.flatnonzero(last)[::-1])
+    rare = next((word for word in words if word.isalpha() and len(encode_text(word)) == 1), None)
+    if rare is None:
+        return encode
+    rare_id = encode_text(rare)[0]
+
+    def encode_others(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = encode_text(f" {rare} ".join([*pieces, ""]))
+        between = ids == rare_id
+        ends = np.flatnonzero(between)
+        if len(ends) != len(pieces):
+            return encode(pieces)
+        return ids[~between], np.diff(ends, prepend=-1) - 1
 
     def encode_words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
         words = [piece for piece, is_plain in zip(pieces, plain.tolist()) if is_plain]
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ids = encode_text(" ".join(words))
         ends = np.flatnonzero(last[ids]) + 1
         if len(ends) != len(words) or not words:
-            return encode(pieces)
+            return encode_others(pieces)
         counts = np.zeros(len(pieces), np.int64)
         counts[plain] = np.diff(ends, prepend=0)
         if len(words) == len(pieces):
             return ids, counts
-        others, counts[~plain] = encode([piece for piece, is_plain in zip(pieces, plain.tolist()) if not is_plain])
+        others, counts[~plain] = encode_others([piece for piece, is_plain in zip(pieces, plain.tolist()) if not is_plain])
         both = np.empty(len(ids) + len(others), np.uint32)
         of_words = np.repeat(plain, counts)
         both[of_words], both[~of_words] = ids, others

@@ -87,6 +87,15 @@ def test_stored_ids_come_back(spark, tmp_path):
         start += len(ids)
 
 
+def test_mixed_pieces_are_told_apart():
+    tokenizer = Tokenizer.from_file(WORD_BPE)
+    words = [token.removesuffix("</w>") for token in tokenizer.get_vocab() if token.endswith("</w>")]
+    for texts in (["x-1, ª <|endoftext|>! don't", "", "\u0301a 12.5% (so) it's"], [" ".join(f"{w}, {w}" for w in words)], ODD):
+        ids, edges = encoding.load_encoder.__wrapped__(WORD_BPE).encode(pa.array(texts))
+        for text, start, stop in zip(texts, edges, edges[1:]):
+            assert ids[start:stop].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_known_pieces_take_little_memory():
     words, per_slice = 100_000, 10_000
 
